@@ -17,6 +17,8 @@ from salesloom.model import EXTRACT_COLUMNS
 from salesloom.operators.clean import clean_extract
 from salesloom.operators.star import sales_star as star_of
 from salesloom.plans import load as L
+from salesloom.plans import replay as RP
+from salesloom.plans import requests as R
 from salesloom.sources.tables import bind_extract, new_work_dir, read_table
 from salesloom.sources.warehouse import empty_state, given_state
 
@@ -84,3 +86,84 @@ def extract_to_star(spark: SparkSession, tables_dir: str,
     if lines.isEmpty() or not plan.violations(focused=True).isEmpty():
         return spark.createDataFrame([], star.schema)
     return star
+
+
+# --------------------------------------------------------------------------- request runs
+
+def resolve_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each load request's run date: the hand-given value when present, else the logical date."""
+    return R.resolve_run_dates(read_table(spark, tables_dir, "load_requests"))
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> list:
+    resolved = resolve_run_dates(spark, tables_dir).orderBy("request_id")
+    # The request list is the run's control input: one row per requested load.
+    return [RP.Request(r["request_id"], r["run_date"] if r["valid"] else None)
+            for r in resolved.collect()]
+
+
+def _run(spark: SparkSession, tables_dir: str, requests: list, base_state, root: str | None,
+         stop_after: int | None = None):
+    raw, missing = extract(spark, tables_dir)
+    root = root or new_work_dir(spark, "warehouse")
+    staged_root = f"{root.rstrip('/')}/_extract"
+    fs_exists = L.staged_extract_exists(spark, staged_root)
+    if fs_exists:
+        source, counts, lines = L.read_staged_extract(spark, staged_root)
+    else:
+        source, counts, lines = L.stage_extract(spark, raw, staged_root)
+    run = RP.RequestRun(spark, f"{root.rstrip('/')}/wh", lines, counts, source, base_state,
+                        missing_columns=missing)
+    decisions = run.run(requests, stop_after)
+    return run, decisions
+
+
+def incremental_load(spark: SparkSession, tables_dir: str,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the requested loads in request order on the given warehouse; last load wins."""
+    _, decisions = _run(spark, tables_dir, _requests(spark, tables_dir),
+                        given_state(spark, tables_dir), warehouse_dir)
+    return RP.decisions_frame(spark, decisions)
+
+
+def resume_incremental_load(spark: SparkSession, tables_dir: str,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    """The requested loads, run as a job that is interrupted and restarted.
+
+    The first attempt stops after its first published chunk; the restart reads the
+    recorded outcomes from the warehouse folder and applies only the rest.
+    """
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    requests = _requests(spark, tables_dir)
+    base = given_state(spark, tables_dir)
+    _run(spark, tables_dir, requests, base, root, stop_after=1)
+    _, decisions = _run(spark, tables_dir, requests, base, root)
+    return RP.decisions_frame(spark, decisions)
+
+
+def _date_requests(days: list) -> list:
+    return [RP.Request(None, d) for d in days]
+
+
+def backfill_range(spark: SparkSession, tables_dir: str, from_date: str = "20250601",
+                   to_date: str = "20250630", warehouse_dir: str | None = None) -> DataFrame:
+    """Load every date of an inclusive range in ascending order on the given warehouse."""
+    start, end = L.parse_run_date(from_date), L.parse_run_date(to_date)
+    if start > end:
+        raise ValueError("from_date must not be after to_date")
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    _, decisions = _run(spark, tables_dir, _date_requests(days), given_state(spark, tables_dir),
+                        warehouse_dir)
+    return RP.decisions_frame(spark, decisions).select("run_date", "status", "raw_rows")
+
+
+def full_history_load(spark: SparkSession, tables_dir: str,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Build the warehouse from empty tables by loading every extract sale date in order."""
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    raw, _ = extract(spark, tables_dir)
+    staged_root = f"{root.rstrip('/')}/_extract"
+    _, counts, _ = L.stage_extract(spark, raw, staged_root)
+    days = sorted(counts)
+    _, decisions = _run(spark, tables_dir, _date_requests(days), empty_state(spark), root)
+    return RP.decisions_frame(spark, decisions).select("run_date", "status", "raw_rows")

@@ -352,17 +352,27 @@ def changed_tables(plan: DayPlan) -> list[str]:
     return out
 
 
-def stage_extract(spark: SparkSession, raw: DataFrame, root: str):
+def stage_extract(spark: SparkSession, raw: DataFrame, path: str):
     """Clean the whole extract once into a folder partitioned by sale date.
 
-    Returns (day source, raw line count per date). Every daily load then reads only
-    its own partition, and days without lines are known without a job.
+    Returns (day source, raw line count per date, all staged lines). Every daily load
+    then reads only its own partition, and days without lines are known without a job.
     """
-    path = f"{root.rstrip('/')}/extract"
     cleaned = clean_with_raw(raw).where(F.col("sale_date").isNotNull())
     cleaned.write.partitionBy("sale_date").parquet(path)
-    schema = cleaned.schema
-    staged = spark.read.schema(schema).parquet(path)
+    return read_staged_extract(spark, path)
+
+
+_STAGED_SCHEMA_FILE = None
+
+
+def staged_extract_exists(spark: SparkSession, path: str) -> bool:
+    from salesloom.sources.warehouse import _fs
+    fs, p, jvm = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def read_staged_extract(spark: SparkSession, path: str):
+    staged = spark.read.parquet(path)
     counts = {r["sale_date"]: r["count"] for r in staged.groupBy("sale_date").count().collect()}
-    cols = cleaned.columns
-    return (lambda d: staged.where(F.col("sale_date") == F.lit(d)).select(*cols)), counts
+    return (lambda d: staged.where(F.col("sale_date") == F.lit(d))), counts, staged
