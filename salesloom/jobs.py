@@ -19,11 +19,15 @@ from salesloom.operators.star import sales_star as star_of
 from salesloom.plans import load as L
 from salesloom.plans import replay as RP
 from salesloom.plans import requests as R
+from salesloom.plans import extract_reports as XR
+from salesloom.plans import reports as RPT
 from salesloom.sources.tables import bind_extract, new_work_dir, read_table
 from salesloom.sources.warehouse import empty_state, given_state
 
 # The run date single-day jobs load unless told otherwise (a day inside the extract).
 DEFAULT_RUN_DATE = "20250616"
+# The run date of the flagship smoke query (a day that loads cleanly at the smallest scale).
+FLAGSHIP_RUN_DATE = "20250616"
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("status", T.StringType()),
@@ -167,3 +171,464 @@ def full_history_load(spark: SparkSession, tables_dir: str,
     days = sorted(counts)
     _, decisions = _run(spark, tables_dir, _date_requests(days), empty_state(spark), root)
     return RP.decisions_frame(spark, decisions).select("run_date", "status", "raw_rows")
+
+
+# --------------------------------------------------------------------------- one day in detail
+
+class DayJob:
+    """One day's load planned on the given warehouse state, for the per-step reports."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, run_date: str, state=None):
+        self.spark = spark
+        self.run_date = L.parse_run_date(run_date)
+        raw, self.missing = extract(spark, tables_dir)
+        self.raw = raw
+        self.state = given_state(spark, tables_dir) if state is None else state
+        self.lines = L.clean_with_raw(L.day_filter(raw, self.run_date))
+        self.plan = L.plan_day(self.state, self.lines, self.run_date, self.missing,
+                               L.Stager(spark, new_work_dir(spark, "stage")))
+        self._status = None
+
+    def violations(self) -> DataFrame:
+        return self.plan.violations()
+
+    def rejected(self) -> bool:
+        """Whether validation rejects the day (a day without lines is never rejected)."""
+        if self._status is None:
+            self._status = not self.violations().isEmpty()
+        return self._status
+
+    def table_after(self, table: str) -> DataFrame:
+        """The table after the load: the next state, or the current one when rejected."""
+        return self.state[table] if self.rejected() else self.plan.next_state[table]
+
+
+def load_violations(spark: SparkSession, tables_dir: str,
+                    run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every violation that rejects the day's load."""
+    return DayJob(spark, tables_dir, run_date).violations()
+
+
+def check_not_null(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """Rows of the next warehouse state with an empty required column."""
+    from salesloom.operators.quality import check_not_null as chk
+    return chk(DayJob(spark, tables_dir, run_date).plan.next_state)
+
+
+def check_unique(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """Key values of the next warehouse state held by more than one row."""
+    from salesloom.operators.quality import check_unique as chk
+    return chk(DayJob(spark, tables_dir, run_date).plan.next_state)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """Rows of the next warehouse state whose reference has no parent."""
+    from salesloom.operators.quality import check_foreign_keys as chk
+    return chk(DayJob(spark, tables_dir, run_date).plan.next_state)
+
+
+def check_ranges(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """Rows of the next warehouse state whose amounts fall outside their range."""
+    from salesloom.operators.quality import check_ranges as chk
+    return chk(DayJob(spark, tables_dir, run_date).plan.next_state)
+
+
+def check_castable(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The day's raw numbers the load reads but cannot parse."""
+    d = L.parse_run_date(run_date)
+    raw, _ = extract(spark, tables_dir)
+    return L.check_castable(L.clean_with_raw(L.day_filter(raw, d)))
+
+
+def warehouse_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule violation of the given warehouse state."""
+    from salesloom.operators.quality import check_state
+    return check_state(given_state(spark, tables_dir))
+
+
+def upsert_customer(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The customer table after the day's load (unchanged when the day is rejected)."""
+    return DayJob(spark, tables_dir, run_date).table_after("dim_customer")
+
+
+def upsert_product(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The product table after the day's load (unchanged when the day is rejected)."""
+    return DayJob(spark, tables_dir, run_date).table_after("dim_product")
+
+
+def upsert_sale(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The sale table after the day's load (unchanged when the day is rejected)."""
+    return DayJob(spark, tables_dir, run_date).table_after("fact_sale")
+
+
+def upsert_sale_item(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The sale item table after the day's load (unchanged when the day is rejected)."""
+    return DayJob(spark, tables_dir, run_date).table_after("fact_sale_item")
+
+
+def upsert_lookup_dims(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The six simple lookup dimensions after inserting the day's new labels."""
+    from salesloom.operators.dimensions import members_of
+    job = DayJob(spark, tables_dir, run_date)
+    return members_of(job.plan.next_state).select("dimension", "member_id", "label")
+
+
+def upsert_campaign(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The campaign table after inserting the day's new (channel, name) pairs."""
+    return DayJob(spark, tables_dir, run_date).plan.next_state["dim_campaign"]
+
+
+def member_key_map(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The id, after the day's inserts, of every lookup label the day's lines use."""
+    from salesloom.operators.dimensions import line_labels, members_of
+    job = DayJob(spark, tables_dir, run_date)
+    labels = line_labels(job.lines)
+    members = members_of(job.plan.next_state)
+    return labels.join(members, ["dimension", "label"], "inner").select(
+        "dimension", "label", "member_id")
+
+
+def campaign_channel_resolve(spark: SparkSession, tables_dir: str,
+                             run_date: str = DEFAULT_RUN_DATE):
+    """The day's (channel id, campaign name) pairs; pairs with an unknown channel drop out."""
+    from salesloom.operators import dimensions as Dm
+    job = DayJob(spark, tables_dir, run_date)
+    return Dm.resolve_channels(Dm.campaign_pairs(job.lines), job.plan.next_state["dim_channel"])
+
+
+def campaign_key_map(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The campaign id, after the day's inserts, of every channel and campaign label pair."""
+    return DayJob(spark, tables_dir, run_date).plan.frames["campaign_map"]
+
+
+def campaign_lookup(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """Each of the day's sales with the campaign id of its first line."""
+    return DayJob(spark, tables_dir, run_date).plan.frames["sale_first"].select(
+        "sale_id", "campaign_id")
+
+
+def dimension_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country, category, brand, color and size label of the extract, with its id."""
+    from salesloom.operators.dimensions import members_of
+    members = members_of(given_state(spark, tables_dir))
+    lines = cleaned(spark, tables_dir)
+    dims = ["country", "category", "brand", "color", "size"]
+    arr = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("label")) for n in dims])
+    labels = (lines.select(F.explode(arr).alias("m")).select("m.*")
+              .where(F.col("label").isNotNull()).distinct())
+    return labels.join(members, ["dimension", "label"], "left").select(
+        "dimension", "label", "member_id")
+
+
+def day_filter(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The raw extract lines of one sale date, unchanged."""
+    d = L.parse_run_date(run_date)
+    raw = read_table(spark, tables_dir, "extract_lines")
+    bound, _ = bind_extract(raw)
+    return L.day_filter(bound, d)
+
+
+def entity_split(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE):
+    """The day's lines projected onto customer, product, sale and item records.
+
+    One row per record: entity, its id, and the record's typed fields as JSON.
+    """
+    d = L.parse_run_date(run_date)
+    raw, _ = extract(spark, tables_dir)
+    lines = L.clean_with_raw(L.day_filter(raw, d))
+    parts = {
+        "customer": ("customer_id", ["first_name", "last_name", "email", "gender", "age_range",
+                                     "signup_date", "country"]),
+        "product": ("product_id", ["product_name", "category", "brand", "color", "size",
+                                   "cost_price", "original_price"]),
+        "sale": ("sale_id", ["sale_date", "total_amount", "customer_id", "channel",
+                             "channel_campaigns"]),
+        "item": ("item_id", ["sale_id", "product_id", "quantity", "discount_percent"]),
+    }
+    out = None
+    for entity, (key, cols) in parts.items():
+        df = lines.select(F.lit(entity).alias("entity"), "src_file", "src_line",
+                          F.col(key).alias("entity_id"),
+                          F.to_json(F.struct(*cols)).alias("record"))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status a daily load reports for each valid requested run date."""
+    dates = (resolve_run_dates(spark, tables_dir).where("valid")
+             .select("run_date").distinct())
+    counts = (cleaned(spark, tables_dir).where(F.col("sale_date").isNotNull())
+              .groupBy(F.col("sale_date").alias("run_date")).agg(F.count(F.lit(1)).alias("n")))
+    joined = dates.join(counts, "run_date", "left")
+    raw_rows = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    status = F.when(raw_rows == 0, F.lit("NO_DATA")).otherwise(
+        F.concat(F.lit("OK:"), raw_rows.cast("string")))
+    return joined.select("run_date", status.alias("status"), raw_rows.alias("raw_rows"))
+
+
+def reload_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE,
+               warehouse_dir: str | None = None) -> DataFrame:
+    """Load one date twice in a row and compare the two resulting states."""
+    from salesloom.plans.compare import state_difference
+    d = L.parse_run_date(run_date)
+    raw, missing = extract(spark, tables_dir)
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    runner = L.LoadRunner(spark, root, _day_source(raw), given_state(spark, tables_dir),
+                          missing_columns=missing)
+    runner.load_day(d)
+    first = runner.state()
+    runner.load_day(d)
+    second = runner.state()
+    diff = state_difference(first, second)
+    return diff.select("table_name", F.col("rows_before").alias("rows_after_first"),
+                       F.col("rows_after").alias("rows_after_second"), "changed_rows")
+
+
+def atomic_publish(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                   warehouse_dir: str | None = None) -> DataFrame:
+    """Compare the warehouse before and after one published (or refused) daily load."""
+    from salesloom.plans.compare import state_difference
+    d = L.parse_run_date(run_date)
+    raw, missing = extract(spark, tables_dir)
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    base = given_state(spark, tables_dir)
+    runner = L.LoadRunner(spark, root, _day_source(raw), base, missing_columns=missing)
+    outcome = runner.load_day(d)
+    diff = state_difference(base, runner.state())
+    return diff.select("table_name", F.lit(outcome.status).alias("status"), "changed_rows")
+
+
+# --------------------------------------------------------------------------- extract reports
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract(spark, tables_dir)[0]
+
+
+def clean_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw sale or signup date text with its date."""
+    return XR.clean_dates(_raw(spark, tables_dir))
+
+
+def clean_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw discount text with its fraction and whether it is a number."""
+    return XR.clean_percent(_raw(spark, tables_dir))
+
+
+def clean_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw total, cost and list price text with its two-place value."""
+    return XR.clean_money(_raw(spark, tables_dir))
+
+
+def clean_int(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw id or quantity text with its integer value."""
+    return XR.clean_int(_raw(spark, tables_dir))
+
+
+def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw dimension label with the label stored."""
+    return XR.clean_text(_raw(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each raw extract column."""
+    return XR.column_profile(_raw(spark, tables_dir))
+
+
+def extract_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per landed extract file."""
+    return XR.extract_file_manifest(cleaned(spark, tables_dir))
+
+
+def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date: lines, lines that landed late, and the longest delay."""
+    return XR.late_rows_report(cleaned(spark, tables_dir))
+
+
+def duplicate_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item ids written on several extract lines, their versions and the line kept."""
+    return XR.duplicate_item_report(cleaned(spark, tables_dir))
+
+
+def null_key_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date and entity, deduplicated records skipped for a missing key."""
+    return XR.null_key_filter(cleaned(spark, tables_dir))
+
+
+def blank_label_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension, extract lines whose label adds no member."""
+    return XR.blank_label_filter(cleaned(spark, tables_dir))
+
+
+def distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lookup labels and channel-campaign pairs present in the extract."""
+    return XR.distinct_members(cleaned(spark, tables_dir))
+
+
+def distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date, the number of distinct versions of each customer and product."""
+    return XR.distinct_entities(cleaned(spark, tables_dir))
+
+
+def keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date, the first line in file order of every sale and item id."""
+    return XR.keep_first_lines(cleaned(spark, tables_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Split the extract into loadable and quarantined lines; returns the quarantined ones.
+
+    Both sets are written under ``out_dir`` (``quarantine`` with reasons, ``clean``).
+    """
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
+    lines = XR.quarantine_reasons(cleaned(spark, tables_dir))
+    lines.write.parquet(f"{out_dir}/lines")
+    staged = spark.read.parquet(f"{out_dir}/lines")
+    bad = staged.where(F.size("reasons") > 0)
+    bad.select("src_file", "src_line", "reasons").write.parquet(f"{out_dir}/quarantine")
+    staged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses used by several customer ids, case and outer spaces ignored."""
+    return XR.email_conflicts(cleaned(spark, tables_dir),
+                              read_table(spark, tables_dir, "wh_customer"))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels stored as different members that differ only in case or outer spaces."""
+    return XR.label_variants(cleaned(spark, tables_dir),
+                             read_table(spark, tables_dir, "wh_member"))
+
+
+def campaign_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign names used under more than one channel."""
+    return XR.campaign_name_collisions(cleaned(spark, tables_dir),
+                                       read_table(spark, tables_dir, "wh_member"))
+
+
+def sale_date_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales whose extract sale date differs from the warehouse or between lines."""
+    return XR.sale_date_moves(cleaned(spark, tables_dir), read_table(spark, tables_dir, "wh_sale"))
+
+
+def customer_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose latest extract attributes differ from the warehouse."""
+    return XR.customer_change_log(cleaned(spark, tables_dir),
+                                  read_table(spark, tables_dir, "wh_customer"),
+                                  read_table(spark, tables_dir, "wh_member"))
+
+
+def repricing_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products repriced in the extract and the change to their past net revenue."""
+    return XR.repricing_impact(cleaned(spark, tables_dir),
+                               read_table(spark, tables_dir, "wh_product"),
+                               read_table(spark, tables_dir, "wh_sale_item"))
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids for every lookup label the extract adds to the warehouse, in label order."""
+    from salesloom.operators import dimensions as Dm
+    lines = cleaned(spark, tables_dir).where(F.col("sale_date").isNotNull())
+    members = Dm.members_of(given_state(spark, tables_dir))
+    return Dm.new_members(members, Dm.line_labels(lines)).select("dimension", "label", "member_id")
+
+
+# --------------------------------------------------------------------------- star analytics
+
+def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_of(given_state(spark, tables_dir))
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date: sales, items, units, gross and net revenue and discount."""
+    return RPT.daily_revenue(_star(spark, tables_dir))
+
+
+def revenue_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and net revenue per calendar month and category."""
+    return RPT.revenue_by_category_month(_star(spark, tables_dir))
+
+
+def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands ranked by net revenue, with share of all net revenue."""
+    return RPT.revenue_by_brand(_star(spark, tables_dir))
+
+
+def revenue_by_channel_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, items, net revenue and average net per sale per channel and campaign."""
+    return RPT.revenue_by_channel_campaign(_star(spark, tables_dir))
+
+
+def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers, sales and net revenue per customer country."""
+    return RPT.revenue_by_country(_star(spark, tables_dir))
+
+
+def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted against full-price items per category."""
+    return RPT.discount_effect(_star(spark, tables_dir))
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue, cost of goods and margin per product at current prices."""
+    return RPT.product_margin(_star(spark, tables_dir))
+
+
+def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest net revenue in each category."""
+    return RPT.top_products_by_category(_star(spark, tables_dir))
+
+
+def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: sales, items, units, net spend, first and last sale dates."""
+    return RPT.customer_summary(_star(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer."""
+    return RPT.rfm_scores(_star(spark, tables_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each signup-month cohort active in each later month."""
+    return RPT.signup_cohort_retention(read_table(spark, tables_dir, "wh_customer"),
+                                       read_table(spark, tables_dir, "wh_sale"))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales counted by the number of items they hold, with their units."""
+    return RPT.basket_size_distribution(read_table(spark, tables_dir, "wh_sale"),
+                                        read_table(spark, tables_dir, "wh_sale_item"))
+
+
+def sale_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale's loaded total against the sum of its item totals at current prices."""
+    return RPT.sale_total_reconciliation(read_table(spark, tables_dir, "wh_sale"),
+                                         read_table(spark, tables_dir, "wh_sale_item"),
+                                         read_table(spark, tables_dir, "wh_product"))
+
+
+def view_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse items the star view drops, with the link that drops each."""
+    return RPT.view_exclusions(given_state(spark, tables_dir))
+
+
+def discount_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale item: discounted flag, discount per unit and unit price."""
+    from salesloom.operators.star import discount_measures as dm
+    st = given_state(spark, tables_dir)
+    rows = st["fact_sale_item"].join(st["dim_product"].select("product_id", "original_price"),
+                                     "product_id")
+    return dm(rows).select("item_id", "discounted", "discount_applied", "unit_price")
+
+
+def line_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale item: gross amount at list price and net line total."""
+    from salesloom.operators.star import line_measures as lm
+    st = given_state(spark, tables_dir)
+    rows = st["fact_sale_item"].join(st["dim_product"].select("product_id", "original_price"),
+                                     "product_id")
+    return lm(rows).select("item_id", "gross_amount", "item_total")
