@@ -21,6 +21,7 @@ from salesloom.plans import replay as RP
 from salesloom.plans import requests as R
 from salesloom.plans import extract_reports as XR
 from salesloom.plans import reports as RPT
+from salesloom.plans import mining as MN
 from salesloom.sources.tables import bind_extract, new_work_dir, read_table
 from salesloom.sources.warehouse import empty_state, given_state
 
@@ -632,3 +633,59 @@ def line_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = st["fact_sale_item"].join(st["dim_product"].select("product_id", "original_price"),
                                      "product_id")
     return lm(rows).select("item_id", "gross_amount", "item_total")
+
+
+# --------------------------------------------------------------------------- mining and models
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different products bought together in at least five sales."""
+    return MN.product_pairs(read_table(spark, tables_dir, "wh_sale_item"))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product set bought together in at least one in a thousand sales."""
+    return MN.frequent_itemsets(read_table(spark, tables_dir, "wh_sale_item"))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date, an estimate of the distinct buying customers."""
+    return MN.approx_distinct_customers_daily(read_table(spark, tables_dir, "wh_sale"))
+
+
+def approx_sale_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quantiles of the sale total."""
+    return MN.approx_sale_total_quantiles(read_table(spark, tables_dir, "wh_sale"))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least one percent of all sale item rows."""
+    return MN.approx_top_products(read_table(spark, tables_dir, "wh_sale_item"))
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids linked through shared e-mail addresses, as clusters."""
+    pairs = XR.email_pairs(cleaned(spark, tables_dir), read_table(spark, tables_dir, "wh_customer"))
+    return MN.customer_identity_clusters(pairs)
+
+
+def revenue_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale dates whose net revenue departs from the trailing four weeks."""
+    return MN.revenue_anomaly_days(RPT.daily_revenue(_star(spark, tables_dir)))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers clustered by recency, frequency and spend."""
+    from salesloom.plans import models
+    return models.customer_segments(_star(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units per category for the four weeks after the history."""
+    from salesloom.plans import models
+    return models.demand_forecast(_star(spark, tables_dir))
+
+
+def repeat_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's probability of buying again within thirty days."""
+    from salesloom.plans import models
+    return models.repeat_purchase_propensity(_star(spark, tables_dir))

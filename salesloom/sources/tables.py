@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,6 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared work root, unique to this run."""
+    """A fresh folder name under the shared work root, unique to this run (not created)."""
     root = work_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
