@@ -60,3 +60,47 @@ def sales_star(t: dict) -> DataFrame:
             .join(product, "product_id", "inner")
             .join(customer, "customer_id", "inner"))
     return line_measures(discount_measures(rows)).select(*STAR_COLUMNS)
+
+
+# Reference SQL for the star view over the given warehouse tables (lookup members from
+# wh_member), used to test sales_star against an independent engine.
+SALES_STAR_SQL = """
+SELECT s.sale_id, i.item_id, s.sale_date, i.quantity, i.discount_percent, s.total_amount,
+       CASE WHEN i.discount_percent > 0 THEN 1 ELSE 0 END AS discounted,
+       CAST(i.discount_percent * p.original_price AS DECIMAL(16,6)) AS discount_applied,
+       CAST(p.original_price - i.discount_percent * p.original_price AS DECIMAL(17,6)) AS unit_price,
+       CAST(i.quantity * p.original_price AS DECIMAL(21,2)) AS gross_amount,
+       CAST((p.original_price - i.discount_percent * p.original_price) * i.quantity
+            AS DECIMAL(28,6)) AS item_total,
+       c.customer_id, c.first_name, c.last_name, c.email, c.gender, c.age_range,
+       c.signup_date, co.label AS country_name,
+       p.product_id, p.product_name, cat.label AS category_name, br.label AS brand_name,
+       col.label AS color_name, sz.label AS size_label, p.cost_price, p.original_price,
+       ch.label AS channel_name, ca.label AS campaign_name
+FROM wh_sale s
+JOIN wh_sale_item i ON s.sale_id = i.sale_id
+JOIN wh_customer c ON s.customer_id = c.customer_id
+JOIN wh_member co ON co.dimension = 'country' AND co.member_id = c.country_id
+JOIN wh_product p ON i.product_id = p.product_id
+JOIN wh_member cat ON cat.dimension = 'category' AND cat.member_id = p.category_id
+JOIN wh_member br ON br.dimension = 'brand' AND br.member_id = p.brand_id
+JOIN wh_member col ON col.dimension = 'color' AND col.member_id = p.color_id
+JOIN wh_member sz ON sz.dimension = 'size' AND sz.member_id = p.size_id
+JOIN wh_member ca ON ca.dimension = 'campaign' AND ca.member_id = s.campaign_id
+JOIN wh_member ch ON ch.dimension = 'channel' AND ch.member_id = ca.parent_id
+"""
+
+# Per-item measures from the current product price (items whose product exists).
+DISCOUNT_MEASURES_SQL = """
+SELECT i.item_id, CASE WHEN i.discount_percent > 0 THEN 1 ELSE 0 END AS discounted,
+       CAST(i.discount_percent * p.original_price AS DECIMAL(16,6)) AS discount_applied,
+       CAST(p.original_price - i.discount_percent * p.original_price AS DECIMAL(17,6)) AS unit_price
+FROM wh_sale_item i JOIN wh_product p ON i.product_id = p.product_id
+"""
+
+LINE_MEASURES_SQL = """
+SELECT i.item_id, CAST(i.quantity * p.original_price AS DECIMAL(21,2)) AS gross_amount,
+       CAST((p.original_price - i.discount_percent * p.original_price) * i.quantity
+            AS DECIMAL(28,6)) AS item_total
+FROM wh_sale_item i JOIN wh_product p ON i.product_id = p.product_id
+"""

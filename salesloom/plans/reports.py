@@ -107,7 +107,8 @@ def rfm_scores(star: DataFrame) -> DataFrame:
                  F.col("sales").alias("frequency"), F.col("net").alias("monetary"))
     s = equal_groups(s, [F.desc("recency_days"), F.asc("customer_id")], 5, "r_score")
     s = equal_groups(s, [F.asc("frequency"), F.asc("customer_id")], 5, "f_score")
-    s = equal_groups(s, [F.asc("monetary"), F.asc("customer_id")], 5, "m_score")
+    # Unknown spend (a product without a list price) ranks as the lowest.
+    s = equal_groups(s, [F.asc_nulls_first("monetary"), F.asc("customer_id")], 5, "m_score")
     return s.select("customer_id", "recency_days", "frequency", "monetary", "r_score",
                     "f_score", "m_score")
 
@@ -174,3 +175,164 @@ def view_exclusions(t: dict) -> DataFrame:
         cond = F.col(f"_{name}").isNull()
         reason = F.when(cond, F.lit(name)) if reason is None else F.when(cond, F.lit(name)).otherwise(reason)
     return df.select("item_id", "sale_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the given tables that compute the same reports independently;
+# ``{star}`` is replaced by the star view statement.
+
+def _over_star(body: str) -> str:
+    from salesloom.operators.star import SALES_STAR_SQL
+    return f"WITH star AS ({SALES_STAR_SQL})\n{body}"
+
+
+DAILY_REVENUE_SQL = _over_star("""
+SELECT sale_date, COUNT(DISTINCT sale_id) AS sales, COUNT(*) AS items,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(gross_amount) AS DECIMAL(38,2)) AS gross,
+       CAST(SUM(item_total) AS DECIMAL(38,6)) AS net,
+       CAST(SUM(gross_amount) - SUM(item_total) AS DECIMAL(38,6)) AS discount
+FROM star GROUP BY sale_date
+""")
+
+REVENUE_BY_CATEGORY_MONTH_SQL = _over_star("""
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, category_name,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(item_total) AS DECIMAL(38,6)) AS net
+FROM star GROUP BY 1, 2
+""")
+
+REVENUE_BY_BRAND_SQL = _over_star("""
+SELECT brand_name, units, gross, net, CAST(net AS DOUBLE) / CAST(SUM(net) OVER () AS DOUBLE) AS share,
+       CAST(ROW_NUMBER() OVER (ORDER BY net DESC, brand_name) AS INTEGER) AS rank
+FROM (SELECT brand_name, CAST(SUM(quantity) AS BIGINT) AS units,
+             CAST(SUM(gross_amount) AS DECIMAL(38,2)) AS gross,
+             CAST(SUM(item_total) AS DECIMAL(38,6)) AS net
+      FROM star GROUP BY brand_name)
+""")
+
+REVENUE_BY_CHANNEL_CAMPAIGN_SQL = _over_star("""
+SELECT channel_name, campaign_name, COUNT(DISTINCT sale_id) AS sales, COUNT(*) AS items,
+       CAST(SUM(item_total) AS DECIMAL(38,6)) AS net,
+       CAST(SUM(item_total) AS DOUBLE) / COUNT(DISTINCT sale_id) AS avg_net_per_sale
+FROM star GROUP BY 1, 2
+""")
+
+REVENUE_BY_COUNTRY_SQL = _over_star("""
+SELECT country_name, COUNT(DISTINCT customer_id) AS customers, COUNT(DISTINCT sale_id) AS sales,
+       CAST(SUM(item_total) AS DECIMAL(38,6)) AS net
+FROM star GROUP BY 1
+""")
+
+DISCOUNT_EFFECT_SQL = _over_star("""
+SELECT category_name, discounted, COUNT(*) AS items, CAST(SUM(quantity) AS BIGINT) AS units,
+       AVG(CAST(discount_percent AS DOUBLE)) AS avg_discount,
+       CAST(SUM(item_total) AS DECIMAL(38,6)) AS net
+FROM star GROUP BY 1, 2
+""")
+
+PRODUCT_MARGIN_SQL = _over_star("""
+SELECT product_id, units, net, cost, CAST(net - cost AS DECIMAL(38,6)) AS margin,
+       CASE WHEN net <> 0 THEN CAST(net - cost AS DOUBLE) / CAST(net AS DOUBLE) END AS margin_rate
+FROM (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units,
+             CAST(SUM(item_total) AS DECIMAL(38,6)) AS net,
+             CAST(SUM(quantity * COALESCE(cost_price, 0)) AS DECIMAL(38,2)) AS cost
+      FROM star GROUP BY product_id)
+""")
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = _over_star("""
+SELECT category_name, CAST(rank AS INTEGER) AS rank, product_id, product_name, net
+FROM (SELECT category_name, product_id, product_name, net,
+             ROW_NUMBER() OVER (PARTITION BY category_name ORDER BY net DESC, product_id) AS rank
+      FROM (SELECT category_name, product_id, MIN(product_name) AS product_name,
+                   CAST(SUM(item_total) AS DECIMAL(38,6)) AS net
+            FROM star GROUP BY 1, 2))
+WHERE rank <= 10
+""")
+
+CUSTOMER_SUMMARY_SQL = _over_star("""
+SELECT customer_id, COUNT(DISTINCT sale_id) AS sales, COUNT(*) AS items,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(item_total) AS DECIMAL(38,6)) AS net,
+       MIN(sale_date) AS first_sale, MAX(sale_date) AS last_sale
+FROM star GROUP BY customer_id
+""")
+
+RFM_SCORES_SQL = _over_star("""
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(NTILE(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+       CAST(NTILE(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+       CAST(NTILE(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id) AS INTEGER) AS m_score
+FROM (SELECT customer_id,
+             CAST(date_diff('day', MAX(sale_date), (SELECT MAX(sale_date) FROM star)) AS INTEGER)
+               AS recency_days,
+             COUNT(DISTINCT sale_id) AS frequency,
+             CAST(SUM(item_total) AS DECIMAL(38,6)) AS monetary
+      FROM star GROUP BY customer_id)
+""")
+
+SIGNUP_COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+           FROM wh_customer WHERE signup_date IS NOT NULL),
+     sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1),
+     act AS (SELECT c.cohort_month,
+                    CAST(date_diff('month', c.cohort_month,
+                                   CAST(date_trunc('month', s.sale_date) AS DATE)) AS INTEGER)
+                      AS month_offset,
+                    s.customer_id
+             FROM wh_sale s JOIN c ON s.customer_id = c.customer_id)
+SELECT a.cohort_month, a.month_offset, z.cohort_size, COUNT(DISTINCT a.customer_id) AS active
+FROM act a JOIN sizes z ON a.cohort_month = z.cohort_month
+WHERE a.month_offset >= 0
+GROUP BY 1, 2, 3
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT CAST(COALESCE(n, 0) AS INTEGER) AS items_per_sale, COUNT(*) AS sales,
+       CAST(COALESCE(SUM(q), 0) AS BIGINT) AS units
+FROM wh_sale s LEFT JOIN (SELECT sale_id, COUNT(*) AS n, SUM(quantity) AS q
+                          FROM wh_sale_item GROUP BY sale_id) i ON s.sale_id = i.sale_id
+GROUP BY 1
+"""
+
+SALE_TOTAL_RECONCILIATION_SQL = """
+SELECT s.sale_id, s.total_amount, t.items_total,
+       CAST(s.total_amount - t.items_total AS DECIMAL(38,6)) AS difference
+FROM wh_sale s
+JOIN (SELECT i.sale_id,
+             CAST(SUM((p.original_price - i.discount_percent * p.original_price) * i.quantity)
+                  AS DECIMAL(38,6)) AS items_total
+      FROM wh_sale_item i JOIN wh_product p ON i.product_id = p.product_id
+      GROUP BY i.sale_id) t ON s.sale_id = t.sale_id
+"""
+
+VIEW_EXCLUSIONS_SQL = """
+WITH m AS (SELECT dimension, member_id FROM wh_member)
+SELECT item_id, sale_id, reason FROM (
+  SELECT i.item_id, i.sale_id,
+    CASE WHEN s.sale_id IS NULL THEN 'sale'
+         WHEN c.customer_id IS NULL THEN 'customer'
+         WHEN co.member_id IS NULL THEN 'country'
+         WHEN p.product_id IS NULL THEN 'product'
+         WHEN cat.member_id IS NULL THEN 'category'
+         WHEN br.member_id IS NULL THEN 'brand'
+         WHEN col.member_id IS NULL THEN 'color'
+         WHEN sz.member_id IS NULL THEN 'size'
+         WHEN ca.member_id IS NULL THEN 'campaign'
+         WHEN ch.member_id IS NULL THEN 'channel' END AS reason
+  FROM wh_sale_item i
+  LEFT JOIN wh_sale s ON i.sale_id = s.sale_id
+  LEFT JOIN wh_customer c ON s.customer_id = c.customer_id
+  LEFT JOIN m co ON co.dimension = 'country' AND co.member_id = c.country_id
+  LEFT JOIN wh_product p ON i.product_id = p.product_id
+  LEFT JOIN m cat ON cat.dimension = 'category' AND cat.member_id = p.category_id
+  LEFT JOIN m br ON br.dimension = 'brand' AND br.member_id = p.brand_id
+  LEFT JOIN m col ON col.dimension = 'color' AND col.member_id = p.color_id
+  LEFT JOIN m sz ON sz.dimension = 'size' AND sz.member_id = p.size_id
+  LEFT JOIN (SELECT member_id, parent_id FROM wh_member WHERE dimension = 'campaign') ca
+         ON ca.member_id = s.campaign_id
+  LEFT JOIN m ch ON ch.dimension = 'channel' AND ch.member_id = ca.parent_id
+) WHERE reason IS NOT NULL
+"""
+
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT product_id, COUNT(*) AS count_estimate FROM wh_sale_item GROUP BY product_id
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM wh_sale_item)
+"""
