@@ -28,7 +28,7 @@ from salesloom.sources.warehouse import empty_state, given_state
 # The run date single-day jobs load unless told otherwise (a day inside the extract).
 DEFAULT_RUN_DATE = "20250616"
 # The run date of the flagship smoke query (a day that loads cleanly at the smallest scale).
-FLAGSHIP_RUN_DATE = "20250616"
+FLAGSHIP_RUN_DATE = "20250313"
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("status", T.StringType()),
