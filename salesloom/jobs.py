@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.model import EXTRACT_COLUMNS
+from salesloom.operators.quality import none_found
 from salesloom.operators.clean import clean_extract
 from salesloom.operators.star import sales_star as star_of
 from salesloom.plans import load as L
@@ -85,10 +86,11 @@ def extract_to_star(spark: SparkSession, tables_dir: str,
     d = L.parse_run_date(run_date)
     raw, missing = extract(spark, tables_dir)
     state = empty_state(spark)
-    lines = L.clean_with_raw(L.day_filter(raw, d))
-    plan = L.plan_day(state, lines, d, missing, L.Stager(spark, new_work_dir(spark, "stage")))
+    stager = L.Stager(spark, new_work_dir(spark, "stage"))
+    lines = stager.lines(L.clean_with_raw(L.day_filter(raw, d)))
+    plan = L.plan_day(state, lines, d, missing, stager)
     star = star_of(plan.next_state)
-    if lines.isEmpty() or not plan.violations(focused=True).isEmpty():
+    if stager.rows == 0 or not none_found(plan.violations(focused=True)):
         return spark.createDataFrame([], star.schema)
     return star
 
@@ -185,9 +187,9 @@ class DayJob:
         raw, self.missing = extract(spark, tables_dir)
         self.raw = raw
         self.state = given_state(spark, tables_dir) if state is None else state
-        self.lines = L.clean_with_raw(L.day_filter(raw, self.run_date))
-        self.plan = L.plan_day(self.state, self.lines, self.run_date, self.missing,
-                               L.Stager(spark, new_work_dir(spark, "stage")))
+        stager = L.Stager(spark, new_work_dir(spark, "stage"))
+        self.lines = stager.lines(L.clean_with_raw(L.day_filter(raw, self.run_date)))
+        self.plan = L.plan_day(self.state, self.lines, self.run_date, self.missing, stager)
         self._status = None
 
     def violations(self) -> DataFrame:
@@ -196,7 +198,7 @@ class DayJob:
     def rejected(self) -> bool:
         """Whether validation rejects the day (a day without lines is never rejected)."""
         if self._status is None:
-            self._status = not self.violations().isEmpty()
+            self._status = not none_found(self.violations())
         return self._status
 
     def table_after(self, table: str) -> DataFrame:

@@ -56,47 +56,60 @@ def check_not_null(tables: dict, focus: dict | None = None) -> DataFrame:
     return _union(_spark(tables), parts).select(*VIOLATION_COLUMNS)
 
 
-def check_unique(tables: dict, focus: dict | None = None) -> DataFrame:
-    """One row per rule and value held by more than one row; nulls never collide.
-
-    With ``focus`` only values that focused rows hold are counted, over the whole table.
-    """
+def _unique_keys(tables: dict) -> DataFrame:
+    """(table_name, rule, key_value) for every non-null value of every uniqueness rule."""
     parts = []
     for t in TABLE_ORDER:
         r = RULES[t]
         for cols in [[r.key]] + r.unique:
-            df = tables[t].select(*cols).dropna(subset=cols)
-            if focus is not None:
-                touched = focus[t].select(*cols).dropna(subset=cols).distinct()
-                df = df.join(touched, cols, "left_semi")
-            dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            parts.append(dup.select(
+            parts.append(tables[t].dropna(subset=cols).select(
                 F.lit(t).alias("table_name"), F.lit("unique:" + ",".join(cols)).alias("rule"),
-                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
-                F.col("_n").cast("string").alias("value")))
-    return _union(_spark(tables), parts).select(*VIOLATION_COLUMNS)
+                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def check_unique(tables: dict, focus: dict | None = None) -> DataFrame:
+    """One row per rule and value held by more than one row; nulls never collide.
+
+    All rules are counted in one aggregation over (table, rule, value). With ``focus``
+    only values that focused rows hold are counted, over the whole tables.
+    """
+    keys = _unique_keys(tables)
+    if focus is not None:
+        keys = keys.join(_unique_keys(focus).distinct(), ["table_name", "rule", "key_value"],
+                         "left_semi")
+    dup = (keys.groupBy("table_name", "rule", "key_value")
+           .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    return dup.select("table_name", "rule", "key_value", F.col("_n").cast("string").alias("value"))
 
 
 def check_foreign_keys(tables: dict, focus: dict | None = None) -> DataFrame:
     """One row per child row whose non-null reference has no parent row.
 
-    With ``focus`` only focused child rows are tested; parents are first cut down to the
-    keys those children use, so a large parent table is scanned, not shuffled whole.
+    All ten references are tested by one anti-join of (parent table, id) pairs. With
+    ``focus`` only focused child rows are tested, and parents are first cut down to the
+    ids those children use, so a large parent table is scanned, not shuffled whole.
     """
-    parts = []
+    children, parents, seen = [], [], set()
     for t in TABLE_ORDER:
         r = RULES[t]
         for col, parent, pkey in r.foreign:
-            child = _rows(tables, focus, t).select(r.key, col).where(F.col(col).isNotNull())
-            parents = tables[parent].select(F.col(pkey).alias(col)).where(F.col(col).isNotNull())
-            if focus is not None:
-                parents = parents.join(child.select(col).distinct(), col, "left_semi")
-            orphans = child.join(parents, col, "left_anti")
-            parts.append(orphans.select(
+            children.append(_rows(tables, focus, t).where(F.col(col).isNotNull()).select(
                 F.lit(t).alias("table_name"), F.lit(f"fk:{col}").alias("rule"),
                 F.col(r.key).cast("string").alias("key_value"),
-                F.col(col).cast("string").alias("value")))
-    return _union(_spark(tables), parts).select(*VIOLATION_COLUMNS)
+                F.col(col).cast("bigint").alias("ref"), F.lit(parent).alias("parent")))
+            if parent not in seen:
+                seen.add(parent)
+                parents.append(tables[parent].where(F.col(pkey).isNotNull()).select(
+                    F.lit(parent).alias("parent"), F.col(pkey).cast("bigint").alias("ref")))
+    child = reduce(lambda a, b: a.unionByName(b), children)
+    parent = reduce(lambda a, b: a.unionByName(b), parents)
+    if focus is not None:
+        parent = parent.join(child.select("parent", "ref").distinct(), ["parent", "ref"],
+                             "left_semi")
+    orphans = child.join(parent, ["parent", "ref"], "left_anti")
+    return orphans.select("table_name", "rule", "key_value",
+                          F.col("ref").cast("string").alias("value"))
 
 
 def check_ranges(tables: dict, focus: dict | None = None) -> DataFrame:
@@ -113,6 +126,15 @@ def check_ranges(tables: dict, focus: dict | None = None) -> DataFrame:
     return _union(_spark(tables), parts).select(*VIOLATION_COLUMNS)
 
 
+def none_found(df: DataFrame) -> bool:
+    """Whether a report has no rows, decided by one aggregate job.
+
+    ``isEmpty`` takes one row with growing partition scans, which on an empty union of
+    many branches launches many jobs; a single count runs every branch once.
+    """
+    return df.agg(F.count(F.lit(1)).alias("n")).first()["n"] == 0
+
+
 def check_state(tables: dict, focus: dict | None = None) -> DataFrame:
     """Every declared rule of the warehouse: not null, unique, foreign keys and ranges."""
     return (check_not_null(tables, focus).unionByName(check_unique(tables, focus))

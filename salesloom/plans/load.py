@@ -26,7 +26,7 @@ from salesloom.operators import dimensions as D
 from salesloom.operators.clean import clean_extract
 from salesloom.operators.dedupe import keep_first
 from salesloom.operators.merge import upsert
-from salesloom.operators.quality import VIOLATION_COLUMNS, VIOLATION_SCHEMA, check_state
+from salesloom.operators.quality import VIOLATION_COLUMNS, VIOLATION_SCHEMA, check_state, none_found
 from salesloom.sources.warehouse import State, Warehouse, conform
 
 # Raw columns kept beside the cleaned ones, to report unreadable text as written.
@@ -137,13 +137,30 @@ class Stager:
     small and lets a lost executor re-read instead of re-deriving the day.
     """
 
+    ROWS_PER_FILE = 2_000_000
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows = None  # the day's line count, once known: sizes the staged files
+
+    def _files(self) -> int:
+        return max(1, -(-(self.rows or 0) // self.ROWS_PER_FILE))
+
+    def lines(self, lines: DataFrame) -> DataFrame:
+        """Write a day's cleaned lines once, so later plans scan them instead of repeating
+        the cleaning projection (a wide expression that is costly to compile) per branch."""
+        path = f"{self.root}/lines-{uuid.uuid4().hex[:12]}"
+        lines.write.parquet(path)
+        back = self.spark.read.schema(lines.schema).parquet(path)
+        self.rows = back.count()
+        return back
 
     def __call__(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         parts = [df.withColumn("stage_kind", F.lit(k)) for k, df in frames.items()]
         union = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+        # Derived day frames are at most as large as the day: a few files per kind.
+        union = union.repartition(self._files(), "stage_kind")
         path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
         union.write.partitionBy("stage_kind").parquet(path)
         back = self.spark.read.schema(union.schema).parquet(path)
@@ -278,11 +295,13 @@ class LoadRunner:
     """
 
     def __init__(self, spark: SparkSession, root: str, day_source, base: State, *,
-                 day_counts: dict | None = None, missing_columns: list[str] | None = None):
+                 day_counts: dict | None = None, missing_columns: list[str] | None = None,
+                 staged_source: bool = False):
         self.spark = spark
         self.wh = Warehouse(spark, root)
         self.stage = Stager(spark, f"{root.rstrip('/')}/_stage")
         self.day_source = day_source  # run_date -> cleaned day lines (with raw copies)
+        self.staged_source = staged_source  # whether day_source already reads stored lines
         self.day_counts = day_counts  # run_date -> raw lines, when known up front
         self.base = base  # the given starting state; manifests name it as location None
         self.missing_columns = list(missing_columns or [])
@@ -298,11 +317,6 @@ class LoadRunner:
     def state(self) -> State:
         return self.wh.read(self.published, self.base)
 
-    def _state_is_clean(self, state: State) -> bool:
-        if self.clean is None:
-            self.clean = check_state(state).isEmpty()
-        return self.clean
-
     def record(self, outcome: Outcome, locations: dict | None = None) -> Outcome:
         version = self.published.version + 1
         locs = dict(self.published.locations)
@@ -316,15 +330,20 @@ class LoadRunner:
         """One daily load on the published state, published all or nothing."""
         state = self.state()
         lines = self.day_source(run_date)
-        if self.day_counts is not None:
+        if not self.staged_source:
+            lines = self.stage.lines(lines)
+            raw_rows = self.stage.rows
+        elif self.day_counts is not None:
             raw_rows = int(self.day_counts.get(run_date, 0))
         else:
             raw_rows = lines.count()
+        self.stage.rows = raw_rows
         if raw_rows == 0:
             return self.record(Outcome(run_date, NO_DATA, 0, request_id))
         plan = plan_day(state, lines, run_date, self.missing_columns, self.stage)
-        focused = self._state_is_clean(state)
-        if not plan.violations(focused).isEmpty():
+        # Until a state is known to pass every rule, the whole next state is checked;
+        # after that, only the rows the load writes (exact for a passing state).
+        if not none_found(plan.violations(focused=bool(self.clean))):
             return self.record(Outcome(run_date, REJECTED, raw_rows, request_id))
         version = self.published.version + 1
         changed = changed_tables(plan)
