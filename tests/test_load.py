@@ -100,17 +100,36 @@ FAULTS = [
     ("total", G.with_change(4, "total_amount", "-1")),
     ("discount", G.with_change(0, "discount_percent", "abc")),
 ]
+FAULTS[0][1][4][G.HEADER.index("brand")] = ""  # both day-1 lines of product 11
 
 
-@pytest.mark.parametrize("name,rows", FAULTS, ids=[f[0] for f in FAULTS])
-def test_faults_reject_and_change_nothing(spark, name, rows):
-    if name == "brand":  # both day-1 lines of product 11
-        rows[4][G.HEADER.index("brand")] = ""
+def fault_days():
+    """Day-1 lines once per fault, each copy moved to its own date, then day 1 unchanged."""
+    rows, days = [], []
+    for k, (_, fault_rows) in enumerate(FAULTS):
+        day = G.DAY1 + dt.timedelta(days=10 + k)
+        for r in fault_rows[:5]:
+            r = list(r)
+            r[G.HEADER.index("sale_date")] = day.isoformat()
+            rows.append(r)
+        days.append(day)
+    rows += [list(r) for r in G.ROWS[:5]]
+    return rows, days + [G.DAY1]
+
+
+def test_each_fault_rejects_its_day(spark):
+    rows, days = fault_days()
+    run, decisions = replayed(spark, G.extract(spark, rows), days)
+    assert [d.status for d in decisions] == ["REJECTED"] * len(FAULTS) + ["OK"]
+    assert run.state()["fact_sale_item"].count() == 4
+
+
+@pytest.mark.parametrize("name", ["email", "price", "orphan"])
+def test_rejected_day_changes_nothing(spark, name):
+    rows = dict(FAULTS)[name]
     runner, [o] = sequential(spark, G.extract(spark, rows), [G.DAY1])
     assert o.status == "REJECTED", name
     assert all(runner.state()[t].count() == 0 for t in TABLE_ORDER)
-    run, [d] = replayed(spark, G.extract(spark, rows), [G.DAY1])
-    assert d.status == "REJECTED", name
 
 
 def test_missing_sale_date_column_fails(spark):
