@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -22,6 +23,8 @@ def duck(tables_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):

@@ -48,3 +48,17 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
         pytest.skip("no odd tables")
     fn, sql = CASES[name]
     sqlcheck.assert_same(fn(spark, odd), odd, sql)
+
+
+def test_cleaning_matches_reference_sql(spark, data_dir):
+    import os
+    from salesloom.operators import clean_sql as CS
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        for fn, sql in [(jobs.clean_extract_job, CS.CLEAN_EXTRACT_SQL),
+                        (jobs.clean_dates, CS.CLEAN_DATES_SQL),
+                        (jobs.clean_text, CS.CLEAN_TEXT_SQL),
+                        (jobs.clean_int, CS.CLEAN_INT_SQL),
+                        (jobs.clean_money, CS.CLEAN_MONEY_SQL),
+                        (jobs.clean_percent, CS.CLEAN_PERCENT_SQL)]:
+            sqlcheck.assert_same(fn(spark, d), d, sql)
