@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from salesloom.model import MISSING_TOKENS
 
-# Unicode white space (Java's White_Space property plus the ASCII separators U+001C..U+001F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Every white-space character: the Unicode White_Space property plus the ASCII
+# information separators U+001C..U+001F. Trimmed from both ends of text.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 _INT_TEXT = r"^[+-]?\d+(\.\d+)?$"
 _MONEY_TEXT = r"^[+-]?\d+(\.\d+)?$"
@@ -43,7 +45,7 @@ def present(col: Column | str) -> Column:
 
 def trim_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind, tabs and no-break spaces included."""
-    return F.regexp_replace(_c(col), _OUTER_WS, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def clean_label(col: Column | str) -> Column:
@@ -100,7 +102,9 @@ def clean_percent(col: Column | str) -> tuple[Column, Column]:
     percent, so it is divided by 100, clamped to [0, 1] and rounded to 4 places.
     """
     p = present(col)
-    t = trim_ws(F.regexp_replace(trim_ws(p), "%$", ""))
+    t1 = trim_ws(p)
+    without_sign = F.substring(t1, F.lit(1), F.length(t1) - 1)  # one trailing % removed
+    t = trim_ws(F.when(t1.endswith("%"), without_sign).otherwise(t1))
     t = F.translate(t, ",", ".")
     empty = p.isNull() | (t == "")
     well_formed = t.rlike(_PERCENT_TEXT)

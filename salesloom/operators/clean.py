@@ -32,12 +32,28 @@ def typed_column(name: str, raw: Column) -> tuple[Column, Column | None]:
     return C.present(raw), None
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores before CPU-heavy parsing.
+
+    Parsing 24 text columns costs far more than reading them; an input that arrives in
+    fewer splits than the cluster has cores (a few large row groups) is redistributed
+    round-robin first. Streams and inputs with enough splits pass unchanged.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def clean_extract(raw: DataFrame, keep_raw: list[str] | None = None) -> DataFrame:
     """Type every extract line; ``bad_columns`` lists, sorted, the columns whose text is unreadable.
 
     A single projection: no shuffle, and it stays inside whole-stage code generation.
     ``keep_raw`` names columns whose text is kept beside the typed value as ``raw_<name>``.
     """
+    raw = spread(raw)
     values, flags = [], []
     for name in EXTRACT_COLUMNS:
         value, bad = typed_column(name, F.col(name))

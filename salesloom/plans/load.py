@@ -27,7 +27,7 @@ from salesloom.operators.clean import clean_extract
 from salesloom.operators.dedupe import keep_first
 from salesloom.operators.merge import upsert
 from salesloom.operators.quality import VIOLATION_COLUMNS, VIOLATION_SCHEMA, check_state, none_found
-from salesloom.sources.warehouse import State, Warehouse, conform
+from salesloom.sources.warehouse import KEYED, State, Warehouse, conform
 
 # Raw columns kept beside the cleaned ones, to report unreadable text as written.
 CAST_CHECKED = ["discount_percent", "customer_id", "product_id", "cost_price", "original_price",
@@ -347,7 +347,10 @@ class LoadRunner:
             return self.record(Outcome(run_date, REJECTED, raw_rows, request_id))
         version = self.published.version + 1
         changed = changed_tables(plan)
-        locations = self.wh.write_tables({t: plan.next_state[t] for t in changed}, version)
+        locations = self.wh.write_state(
+            version, self.published.locations, self.base,
+            {t: plan.next_state[t] for t in changed if t not in KEYED},
+            {t: plan.batch[t] for t in changed if t in KEYED})
         self.clean = True  # an accepted state has no violations
         return self.record(Outcome(run_date, OK, raw_rows, request_id), locations)
 

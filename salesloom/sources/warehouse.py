@@ -22,6 +22,17 @@ from salesloom.sources.tables import read_table
 
 State = dict  # table name -> DataFrame, for the 11 names of TABLE_ORDER
 
+# Tables stored as key ranges: a load rewrites only the ranges its keys fall in. Sale
+# and item ids grow with time, so a day's load touches the newest ranges and the few
+# older ones its moved sales or re-sent items live in.
+KEYED = {"dim_customer": "customer_id", "dim_product": "product_id",
+         "fact_sale": "sale_id", "fact_sale_item": "item_id"}
+RANGE_WIDTH = 1_000_000  # ids per stored range
+
+
+def key_range(key: str):
+    return F.floor(F.col(key) / F.lit(RANGE_WIDTH)).cast("bigint")
+
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast the columns of ``table`` in their declared order."""
@@ -69,7 +80,7 @@ class Published:
     """A published warehouse version: table locations plus the run's recorded outcomes."""
 
     version: int
-    locations: dict[str, str]
+    locations: dict  # table -> None (base table), a folder, or {"ranges": {range: folder}}
     outcomes: list[dict] = field(default_factory=list)
 
 
@@ -112,33 +123,70 @@ class Warehouse:
 
     def read(self, published: Published, base: State) -> State:
         """The tables of a version; a location of None names the table of ``base``."""
+        return {t: self.read_table(t, published.locations[t], base) for t in TABLE_ORDER}
+
+    def read_table(self, t: str, loc, base: State) -> DataFrame:
+        """One table from its location: None (the base table), a folder, or key ranges."""
+        if loc is None:
+            return base[t]
+        paths = list(loc["ranges"].values()) if isinstance(loc, dict) else [loc]
+        paths = [p for p in paths if _fs(self.spark, p)[0].exists(_fs(self.spark, p)[1])]
+        if not paths:  # a table written without rows leaves no partition folder
+            return self.spark.createDataFrame([], SCHEMAS[t])
+        return self.spark.read.schema(SCHEMAS[t]).parquet(*paths)
+
+    def _ranges(self, table_dir: str) -> dict:
+        fs, p, _ = _fs(self.spark, table_dir)
+        if not fs.exists(p):
+            return {}
         out = {}
-        for t in TABLE_ORDER:
-            loc = published.locations[t]
-            if loc is None:
-                out[t] = base[t]
-            elif _fs(self.spark, loc)[0].exists(_fs(self.spark, loc)[1]):
-                out[t] = self.spark.read.schema(SCHEMAS[t]).parquet(loc)
-            else:  # a table written without rows leaves no partition folder
-                out[t] = self.spark.createDataFrame([], SCHEMAS[t])
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("key_range="):
+                out[name.split("=", 1)[1]] = f"{table_dir}/{name}"
         return out
 
-    # writing --------------------------------------------------------------
-    def write_tables(self, tables: dict[str, DataFrame], version: int) -> dict[str, str]:
-        """Write the given tables to fresh folders of ``version``; nothing becomes visible yet.
+    def write_state(self, version: int, previous: dict, base: State, whole: dict,
+                    upserts: dict) -> dict:
+        """Write a new version: ``whole`` tables in full, and for each keyed table in
+        ``upserts`` only the key ranges its batch rows fall in (old rows of those ranges,
+        minus the batch keys, plus the batch). All of it is one write job.
 
-        All tables go out in one job, as partitions of one folder keyed by table name.
+        Returns the new locations of the written tables; nothing is visible yet.
         """
-        if not tables:
-            return {}
+        from salesloom.operators.merge import upsert as merge
         attempt = uuid.uuid4().hex[:8]  # an interrupted attempt may have left files behind
         path = f"{self.root}/v{version:08d}-{attempt}"
-        parts = [conform(df, t).withColumn("table", F.lit(t)) for t, df in tables.items()]
+        parts = [conform(df, t).withColumn("table", F.lit(t)).withColumn("key_range", F.lit(-1))
+                 .withColumn("key_range", F.col("key_range").cast("bigint"))
+                 for t, df in whole.items()]
+        for t, batch in upserts.items():
+            key = KEYED[t]
+            prev = previous.get(t)
+            batch = conform(batch, t)
+            if isinstance(prev, dict):
+                # The ranges the batch touches: a handful per load, collected to pick paths.
+                touched = {str(r[0]) for r in batch.select(key_range(key)).distinct().collect()}
+                old_paths = {r: p for r, p in prev["ranges"].items() if r in touched}
+                old = self.read_table(t, {"ranges": old_paths}, base)
+            else:  # first write in ranges: the whole table
+                old = self.read_table(t, prev, base)
+            new = merge(conform(old, t), batch, key)
+            parts.append(new.withColumn("table", F.lit(t)).withColumn("key_range", key_range(key)))
+        if not parts:
+            return {}
         union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        union.write.mode("errorifexists").partitionBy("table").parquet(path)
-        return {t: f"{path}/table={t}" for t in tables}
+        union.write.mode("errorifexists").partitionBy("table", "key_range").parquet(path)
+        out = {t: f"{path}/table={t}/key_range=-1" for t in whole}
+        for t in upserts:
+            prev = previous.get(t)
+            ranges = dict(prev["ranges"]) if isinstance(prev, dict) else {}
+            ranges.update(self._ranges(f"{path}/table={t}"))
+            out[t] = {"ranges": ranges}
+        return out
 
-    def publish(self, version: int, locations: dict[str, str], outcomes: list[dict]) -> Published:
+    # writing --------------------------------------------------------------
+    def publish(self, version: int, locations: dict, outcomes: list[dict]) -> Published:
         """Make a version visible by renaming its complete manifest into place."""
         doc = {"version": version, "locations": {t: locations[t] for t in TABLE_ORDER},
                "outcomes": outcomes}

@@ -176,3 +176,16 @@ def test_unreadable_line_outside_day_raises_nothing(spark):
     cast = L.check_castable(L.clean_with_raw(L.day_filter(bind_extract(G.extract(spark))[0],
                                                           G.DAY1)))
     assert cast.count() == 0
+
+
+def test_small_key_ranges_keep_untouched_ranges(spark, monkeypatch):
+    import salesloom.sources.warehouse as W
+    days = [G.DAY1, G.DAY2, G.DAY1]
+    wide, _ = sequential(spark, G.extract(spark), days)
+    monkeypatch.setattr(W, "RANGE_WIDTH", 2)
+    narrow, outs = sequential(spark, G.extract(spark), days)
+    assert [o.status for o in outs] == ["OK", "OK", "OK"]
+    ranges = narrow.published.locations["fact_sale_item"]["ranges"]
+    assert len(ranges) >= 3  # items 1..5 in ranges of two ids
+    diff = state_difference(wide.state(), narrow.state()).collect()
+    assert all(r["changed_rows"] == 0 for r in diff)
