@@ -320,3 +320,66 @@ def repricing_impact(cleaned: DataFrame, products: DataFrame, items: DataFrame)
     return j.groupBy("product_id", "old_price", "new_price").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum(change), F.lit(0)).cast("decimal(38,6)").alias("net_change"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables computing the same reports independently.
+
+def _over_clean(body: str) -> str:
+    from salesloom.operators.clean_sql import CLEAN_EXTRACT_SQL
+    return f"WITH c AS ({CLEAN_EXTRACT_SQL})\n{body}"
+
+
+_FIRST_ORDER = "(landed_at, src_file, src_line)"
+
+EXTRACT_FILE_MANIFEST_SQL = _over_clean("""
+SELECT src_file, COUNT(*) AS lines, COUNT(DISTINCT src_line) AS distinct_lines,
+       COUNT(*) - COUNT(DISTINCT src_line) AS repeated,
+       MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_date,
+       MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed
+FROM c GROUP BY src_file
+""")
+
+LATE_ROWS_REPORT_SQL = _over_clean("""
+SELECT sale_date, COUNT(*) AS lines, CAST(SUM(CASE WHEN lag > 1 THEN 1 ELSE 0 END) AS BIGINT)
+       AS late_lines, CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT DISTINCT ON (src_file, src_line) src_file, src_line, sale_date,
+             date_diff('day', sale_date, CAST(timezone('UTC', landed_at) AS DATE)) AS lag
+      FROM c) WHERE sale_date IS NOT NULL
+GROUP BY sale_date
+""")
+
+KEEP_FIRST_SQL = _over_clean(f"""
+SELECT 'sale' AS entity, sale_date, sale_id AS id,
+       arg_min(src_file, {_FIRST_ORDER}) AS src_file, arg_min(src_line, {_FIRST_ORDER}) AS src_line
+FROM c WHERE sale_date IS NOT NULL AND sale_id IS NOT NULL GROUP BY sale_date, sale_id
+UNION ALL
+SELECT 'item', sale_date, item_id,
+       arg_min(src_file, {_FIRST_ORDER}), arg_min(src_line, {_FIRST_ORDER})
+FROM c WHERE sale_date IS NOT NULL AND item_id IS NOT NULL GROUP BY sale_date, item_id
+""")
+
+DUPLICATE_ITEM_REPORT_SQL = _over_clean(f"""
+SELECT item_id, COUNT(*) AS lines,
+       COUNT(DISTINCT (sale_id, sale_date, product_id, quantity, discount_percent)) AS versions,
+       arg_min(src_file, {_FIRST_ORDER}) AS kept_file, arg_min(src_line, {_FIRST_ORDER}) AS kept_line
+FROM (SELECT DISTINCT ON (src_file, src_line) * FROM c) WHERE item_id IS NOT NULL
+GROUP BY item_id HAVING COUNT(*) >= 2
+""")
+
+SALE_DATE_MOVES_SQL = _over_clean("""
+SELECT e.sale_id, w.sale_date AS wh_sale_date, e.extract_dates
+FROM (SELECT sale_id, list_sort(list_distinct(list(sale_date))) AS extract_dates
+      FROM c WHERE sale_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY sale_id) e
+LEFT JOIN wh_sale w ON w.sale_id = e.sale_id
+WHERE len(e.extract_dates) >= 2
+   OR (w.sale_date IS NOT NULL AND NOT list_contains(e.extract_dates, w.sale_date))
+""")
+
+EXTRACT_REPORT_SQL = {
+    "extract_file_manifest": EXTRACT_FILE_MANIFEST_SQL,
+    "late_rows_report": LATE_ROWS_REPORT_SQL,
+    "keep_first": KEEP_FIRST_SQL,
+    "duplicate_item_report": DUPLICATE_ITEM_REPORT_SQL,
+    "sale_date_moves": SALE_DATE_MOVES_SQL,
+}

@@ -62,3 +62,13 @@ def test_cleaning_matches_reference_sql(spark, data_dir):
                         (jobs.clean_money, CS.CLEAN_MONEY_SQL),
                         (jobs.clean_percent, CS.CLEAN_PERCENT_SQL)]:
             sqlcheck.assert_same(fn(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("name", ["extract_file_manifest", "late_rows_report", "keep_first",
+                                  "duplicate_item_report", "sale_date_moves"])
+def test_extract_reports_match_reference_sql(spark, data_dir, name):
+    import os
+    from salesloom.plans.extract_reports import EXTRACT_REPORT_SQL
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        sqlcheck.assert_same(getattr(jobs, name)(spark, d), d, EXTRACT_REPORT_SQL[name])
