@@ -357,6 +357,24 @@ def entity_split(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_R
     return out
 
 
+def _load_status_sql() -> str:
+    from salesloom.operators.clean_sql import CLEAN_EXTRACT_SQL
+    from salesloom.plans.requests import RESOLVE_RUN_DATES_SQL
+    return f"""
+WITH c AS ({CLEAN_EXTRACT_SQL}),
+d AS (SELECT DISTINCT run_date FROM ({RESOLVE_RUN_DATES_SQL}) WHERE valid),
+n AS (SELECT sale_date, COUNT(*) AS n FROM c WHERE sale_date IS NOT NULL GROUP BY sale_date)
+SELECT d.run_date,
+       CASE WHEN coalesce(n.n, 0) = 0 THEN 'NO_DATA' ELSE 'OK:' || CAST(n.n AS VARCHAR) END AS status,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS raw_rows
+FROM d LEFT JOIN n ON d.run_date = n.sale_date
+"""
+
+
+# Reference SQL (DuckDB) for load_status, used to test it.
+LOAD_STATUS_SQL = _load_status_sql()
+
+
 def load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status a daily load reports for each valid requested run date."""
     dates = (resolve_run_dates(spark, tables_dir).where("valid")

@@ -5,6 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL (DuckDB) for the same resolution, used to test it.
+RESOLVE_RUN_DATES_SQL = r"""
+WITH r AS (
+  SELECT request_id,
+         CASE WHEN conf_run_date IS NOT NULL AND conf_run_date <> '' THEN conf_run_date
+              ELSE strftime(logical_date, '%Y%m%d') END AS t,
+         CASE WHEN conf_run_date IS NOT NULL AND conf_run_date <> '' THEN 'conf'
+              ELSE 'logical' END AS source
+  FROM load_requests),
+p AS (SELECT *, CASE WHEN regexp_full_match(substr(t, 5, 2), '0[1-9]|1[0-2]') THEN 2 ELSE 1 END AS ml
+      FROM r),
+q AS (SELECT request_id, source,
+             CASE WHEN regexp_full_match(t, '\d{5,8}') AND regexp_full_match(substr(t, 5 + ml), '\d{1,2}')
+                       AND substr(t, 1, 4) <> '0000'
+                  THEN CAST(try_strptime(substr(t, 1, 4) || '-' || lpad(substr(t, 5, ml), 2, '0') || '-'
+                                         || lpad(substr(t, 5 + ml), 2, '0'), '%Y-%m-%d') AS DATE)
+             END AS run_date
+      FROM p)
+SELECT request_id, run_date, run_date IS NOT NULL AS valid, source FROM q
+"""
+
+
 def resolve_run_dates(requests: DataFrame) -> DataFrame:
     """request_id, run_date, valid, source for every load request.
 
@@ -19,10 +41,9 @@ def resolve_run_dates(requests: DataFrame) -> DataFrame:
                          F.when(use_conf, "conf").otherwise("logical").alias("source"))
     t = F.col("_t")
     shaped = t.rlike(r"^\d{5,8}$")
-    month = F.expr("substring(_t, 5, CASE WHEN length(_t) >= 7 AND substring(_t, 5, 2) "
-                   "RLIKE '^(0[1-9]|1[0-2])$' THEN 2 ELSE 1 END)")
-    rest = F.expr("substring(_t, 5 + CASE WHEN length(_t) >= 7 AND substring(_t, 5, 2) "
-                  "RLIKE '^(0[1-9]|1[0-2])$' THEN 2 ELSE 1 END)")
+    month_len = "CASE WHEN substring(_t, 5, 2) RLIKE '^(0[1-9]|1[0-2])$' THEN 2 ELSE 1 END"
+    month = F.expr(f"substring(_t, 5, {month_len})")
+    rest = F.expr(f"substring(_t, 5 + {month_len})")
     day_ok = rest.rlike(r"^\d{1,2}$")
     iso = F.concat_ws("-", F.substring(t, 1, 4), F.lpad(month, 2, "0"), F.lpad(rest, 2, "0"))
     parsed = F.when(shaped & day_ok, F.try_to_date(iso, "yyyy-MM-dd"))

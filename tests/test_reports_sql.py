@@ -72,3 +72,36 @@ def test_extract_reports_match_reference_sql(spark, data_dir, name):
     for folder in ["sf0.001", "odd"]:
         d = os.path.join(data_dir, folder)
         sqlcheck.assert_same(getattr(jobs, name)(spark, d), d, EXTRACT_REPORT_SQL[name])
+
+
+def test_run_dates_match_reference_sql(spark, data_dir):
+    import os
+    from salesloom.plans.requests import RESOLVE_RUN_DATES_SQL
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        sqlcheck.assert_same(jobs.resolve_run_dates(spark, d), d, RESOLVE_RUN_DATES_SQL)
+
+
+def test_run_date_rules(spark):
+    import datetime as dt
+    from salesloom.plans.requests import resolve_run_dates
+    texts = ["20250616", "2025061", "202512", "2025131", "20250230", " 20250510", "latest",
+             "2025-06-16", "", None]
+    rows = [(i, dt.date(2025, 5, 9), t, "manual", dt.datetime(2025, 7, 1))
+            for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "request_id bigint, logical_date date, conf_run_date string, "
+                                     "trigger string, requested_at timestamp")
+    got = {r["request_id"]: (r["run_date"], r["source"]) for r in resolve_run_dates(df).collect()}
+    assert got[0] == (dt.date(2025, 6, 16), "conf")
+    assert got[1] == (dt.date(2025, 6, 1), "conf")
+    assert got[2] == (None, "conf")
+    assert got[3] == (dt.date(2025, 1, 31), "conf")
+    assert got[4][0] is None and got[5][0] is None and got[6][0] is None and got[7][0] is None
+    assert got[8] == (dt.date(2025, 5, 9), "logical") and got[9] == (dt.date(2025, 5, 9), "logical")
+
+
+def test_load_status_matches_reference_sql(spark, data_dir):
+    import os
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        sqlcheck.assert_same(jobs.load_status(spark, d), d, jobs.LOAD_STATUS_SQL)
