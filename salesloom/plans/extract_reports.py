@@ -383,3 +383,97 @@ EXTRACT_REPORT_SQL = {
     "duplicate_item_report": DUPLICATE_ITEM_REPORT_SQL,
     "sale_date_moves": SALE_DATE_MOVES_SQL,
 }
+
+
+def _labels_sql(dims: list[str], where: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{d}' AS dimension, {d} AS label FROM c WHERE {where}"
+                              for d in dims)
+
+
+_SIMPLE = ["channel", "category", "brand", "color", "size", "country"]
+
+SURROGATE_KEYS_SQL = _over_clean(f"""
+, labels AS (SELECT DISTINCT dimension, label FROM ({_labels_sql(_SIMPLE, "sale_date IS NOT NULL")})
+             WHERE label IS NOT NULL),
+fresh AS (SELECT l.dimension, l.label FROM labels l
+          WHERE NOT EXISTS (SELECT 1 FROM wh_member m
+                            WHERE m.dimension = l.dimension AND m.label = l.label)),
+base AS (SELECT dimension, MAX(member_id) AS base FROM wh_member GROUP BY dimension)
+SELECT f.dimension, f.label,
+       CAST(coalesce(b.base, 0) + ROW_NUMBER() OVER (PARTITION BY f.dimension ORDER BY f.label)
+            AS BIGINT) AS member_id
+FROM fresh f LEFT JOIN base b ON f.dimension = b.dimension
+""".replace("\n, labels", ", labels", 1))
+
+DIMENSION_LOOKUP_SQL = _over_clean(f"""
+, labels AS (SELECT DISTINCT dimension, label
+             FROM ({_labels_sql(["country", "category", "brand", "color", "size"], "true")})
+             WHERE label IS NOT NULL)
+SELECT l.dimension, l.label, m.member_id FROM labels l
+LEFT JOIN wh_member m ON m.dimension = l.dimension AND m.label = l.label
+""".replace("\n, labels", ", labels", 1))
+
+CAMPAIGN_NAME_COLLISIONS_SQL = _over_clean("""
+, pairs AS (
+  SELECT ch.label AS channel, ca.label AS campaign_name FROM wh_member ca
+  JOIN wh_member ch ON ch.dimension = 'channel' AND ch.member_id = ca.parent_id
+  WHERE ca.dimension = 'campaign'
+  UNION SELECT channel, channel_campaigns FROM c
+  WHERE channel IS NOT NULL AND channel_campaigns IS NOT NULL)
+SELECT campaign_name, list_sort(list(channel)) AS channels FROM pairs
+GROUP BY campaign_name HAVING COUNT(*) >= 2
+""".replace("\n, pairs", ", pairs", 1))
+
+
+def _email_pairs_sql() -> str:
+    from salesloom.operators.clean_sql import trimmed
+    return f"""
+, pairs AS (SELECT DISTINCT customer_id, lower({trimmed('email')}) AS email_key FROM (
+    SELECT customer_id, email FROM wh_customer UNION ALL SELECT customer_id, email FROM c)
+  WHERE customer_id IS NOT NULL AND email IS NOT NULL)"""
+
+
+EMAIL_CONFLICTS_SQL = _over_clean(_email_pairs_sql().lstrip("\n") + """
+SELECT email_key, COUNT(*) AS customers, list_sort(list(customer_id)) AS customer_ids
+FROM pairs GROUP BY email_key HAVING COUNT(*) >= 2
+""")
+
+NULL_KEY_FILTER_SQL = _over_clean(f"""
+, l AS (SELECT * FROM c WHERE sale_date IS NOT NULL),
+cust AS (SELECT sale_date, 'customer' AS entity, COUNT(*) AS skipped FROM
+          (SELECT DISTINCT sale_date, customer_id, first_name, last_name, email, gender, age_range,
+                  signup_date, country FROM l) WHERE customer_id IS NULL GROUP BY sale_date),
+prod AS (SELECT sale_date, 'product', COUNT(*) FROM
+          (SELECT DISTINCT sale_date, product_id, product_name, category, brand, color, size,
+                  cost_price, original_price FROM l) WHERE product_id IS NULL GROUP BY sale_date),
+sale AS (SELECT sale_date, 'sale', COUNT(*) FROM
+          (SELECT sale_date, sale_id, arg_min_null(customer_id, {_FIRST_ORDER}) AS customer_id
+           FROM l GROUP BY sale_date, sale_id)
+         WHERE sale_id IS NULL OR customer_id IS NULL GROUP BY sale_date),
+item AS (SELECT sale_date, 'item', COUNT(*) FROM
+          (SELECT sale_date, item_id, arg_min((sale_id, product_id), {_FIRST_ORDER}) AS f
+           FROM l GROUP BY sale_date, item_id)
+         WHERE item_id IS NULL OR f[1] IS NULL OR f[2] IS NULL GROUP BY sale_date)
+SELECT * FROM cust UNION ALL SELECT * FROM prod UNION ALL SELECT * FROM sale
+UNION ALL SELECT * FROM item
+""".replace("\n, l AS", ", l AS", 1))
+
+DISTINCT_ENTITIES_SQL = _over_clean("""
+SELECT sale_date, 'customer' AS entity, customer_id AS entity_id,
+       COUNT(DISTINCT (first_name, last_name, email, gender, age_range, signup_date, country))
+         AS versions
+FROM c WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY sale_date, customer_id
+UNION ALL
+SELECT sale_date, 'product', product_id,
+       COUNT(DISTINCT (product_name, category, brand, color, size, cost_price, original_price))
+FROM c WHERE sale_date IS NOT NULL AND product_id IS NOT NULL GROUP BY sale_date, product_id
+""")
+
+EXTRACT_REPORT_SQL.update({
+    "surrogate_keys": SURROGATE_KEYS_SQL,
+    "dimension_lookup": DIMENSION_LOOKUP_SQL,
+    "campaign_name_collisions": CAMPAIGN_NAME_COLLISIONS_SQL,
+    "email_conflicts": EMAIL_CONFLICTS_SQL,
+    "null_key_filter": NULL_KEY_FILTER_SQL,
+    "distinct_entities": DISTINCT_ENTITIES_SQL,
+})
