@@ -477,3 +477,61 @@ EXTRACT_REPORT_SQL.update({
     "null_key_filter": NULL_KEY_FILTER_SQL,
     "distinct_entities": DISTINCT_ENTITIES_SQL,
 })
+
+
+def _more_sql() -> dict:
+    from salesloom.operators.clean_sql import trimmed
+    blank = " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, COUNT(*) FILTER (WHERE {d} IS NULL) AS blank_lines FROM l"
+        for d in _SIMPLE)
+    blank_sql = _over_clean(f"""
+, l AS (SELECT * FROM c WHERE sale_date IS NOT NULL)
+{blank}
+UNION ALL SELECT 'campaign', COUNT(*) FILTER (WHERE channel IS NULL OR channel_campaigns IS NULL
+                                              OR {trimmed('channel_campaigns')} = '') FROM l
+""".replace("\n, l AS", ", l AS", 1))
+    variants_sql = _over_clean(f"""
+, labels AS (
+  SELECT DISTINCT dimension, label FROM (
+    SELECT dimension, label FROM wh_member
+    UNION ALL {_labels_sql(_SIMPLE, "true")}
+    UNION ALL SELECT 'campaign', channel_campaigns FROM c)
+  WHERE label IS NOT NULL)
+SELECT dimension, lower({trimmed('label')}) AS label_key, list_sort(list(label)) AS variants
+FROM labels GROUP BY 1, 2 HAVING COUNT(*) >= 2
+""".replace("\n, labels", ", labels", 1))
+    attrs = ["first_name", "last_name", "email", "gender", "age_range", "signup_date", "country"]
+    pack = ", ".join(f"{a} := {a}" for a in attrs)
+    changed = ", ".join(f"CASE WHEN w.{a} IS DISTINCT FROM l.v.{a} THEN '{a}' END" for a in attrs)
+    change_sql = _over_clean(f"""
+, l AS (SELECT customer_id, arg_max_null(struct_pack({pack}), {_FIRST_ORDER}) AS v
+        FROM c WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY customer_id),
+w AS (SELECT wc.*, m.label AS country FROM wh_customer wc
+      LEFT JOIN wh_member m ON m.dimension = 'country' AND m.member_id = wc.country_id)
+SELECT customer_id, changed FROM (
+  SELECT w.customer_id, list_filter(list_value({changed}), lambda x: x IS NOT NULL) AS changed
+  FROM w JOIN l ON w.customer_id = l.customer_id)
+WHERE len(changed) > 0
+""".replace("\n, l AS", ", l AS", 1))
+    reprice_sql = _over_clean(f"""
+, l AS (SELECT product_id, arg_max_null(original_price, {_FIRST_ORDER}) AS new_price
+        FROM c WHERE product_id IS NOT NULL AND sale_date IS NOT NULL
+                 AND original_price IS NOT NULL GROUP BY product_id),
+p AS (SELECT w.product_id, w.original_price AS old_price, l.new_price FROM wh_product w
+      JOIN l ON w.product_id = l.product_id WHERE w.original_price IS DISTINCT FROM l.new_price)
+SELECT p.product_id, p.old_price, p.new_price,
+       CAST(coalesce(SUM(i.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(SUM(i.quantity * (p.new_price - p.old_price) * (1 - i.discount_percent)), 0)
+            AS DECIMAL(38,6)) AS net_change
+FROM p LEFT JOIN wh_sale_item i ON i.product_id = p.product_id
+GROUP BY p.product_id, p.old_price, p.new_price
+""".replace("\n, l AS", ", l AS", 1))
+    return {"blank_label_filter": blank_sql, "label_variants": variants_sql,
+            "customer_change_log": change_sql, "repricing_impact": reprice_sql}
+
+
+EXTRACT_REPORT_SQL.update(_more_sql())
+BLANK_LABEL_FILTER_SQL = EXTRACT_REPORT_SQL["blank_label_filter"]
+LABEL_VARIANTS_SQL = EXTRACT_REPORT_SQL["label_variants"]
+CUSTOMER_CHANGE_LOG_SQL = EXTRACT_REPORT_SQL["customer_change_log"]
+REPRICING_IMPACT_SQL = EXTRACT_REPORT_SQL["repricing_impact"]

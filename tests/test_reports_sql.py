@@ -107,3 +107,15 @@ def test_load_status_matches_reference_sql(spark, data_dir):
     for folder in ["sf0.001", "odd"]:
         d = os.path.join(data_dir, folder)
         sqlcheck.assert_same(jobs.load_status(spark, d), d, jobs.LOAD_STATUS_SQL)
+
+
+@pytest.mark.parametrize("name", ["blank_label_filter", "label_variants", "customer_change_log",
+                                  "repricing_impact", "column_profile"])
+def test_more_reports_match_reference_sql(spark, data_dir, name):
+    import os
+    from salesloom.operators.clean_sql import COLUMN_PROFILE_SQL
+    from salesloom.plans.extract_reports import EXTRACT_REPORT_SQL
+    sql = COLUMN_PROFILE_SQL if name == "column_profile" else EXTRACT_REPORT_SQL[name]
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        sqlcheck.assert_same(getattr(jobs, name)(spark, d), d, sql)
