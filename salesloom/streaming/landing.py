@@ -209,3 +209,45 @@ def stream_extract_load(spark: SparkSession, landing_dir: str, base_state: dict,
     run_to_end(q)
     return spark.read.parquet(outcomes_root).select("batch_id", "run_date", "status",
                                                     "raw_rows")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB batch statements over the whole extract that each stream must end equal to.
+
+def _stream_sql() -> dict:
+    from salesloom.operators.clean_sql import CLEAN_EXTRACT_SQL
+    once = f"(SELECT DISTINCT ON (src_file, src_line) * FROM ({CLEAN_EXTRACT_SQL}))"
+    order = "(landed_at, src_file, src_line)"
+    return {
+        "stream_dedup_lines": "SELECT DISTINCT ON (src_file, src_line) * FROM extract_lines",
+        "stream_daily_revenue": f"""
+SELECT sale_date, COUNT(*) AS lines, CAST(coalesce(SUM(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(SUM(CASE WHEN quantity IS NOT NULL AND original_price IS NOT NULL
+                              THEN quantity * original_price * (1 - discount_percent) END), 0)
+            AS DECIMAL(38,6)) AS net
+FROM {once} WHERE sale_date IS NOT NULL GROUP BY sale_date""",
+        "stream_quality_monitor": f"""
+SELECT date_trunc('hour', timezone('UTC', landed_at)) AS landed_hour, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE len(bad_columns) > 0) AS invalid_lines,
+       COUNT(*) FILTER (WHERE sale_date IS NULL) AS no_date_lines,
+       COUNT(*) FILTER (WHERE item_id IS NULL OR sale_id IS NULL OR customer_id IS NULL
+                              OR product_id IS NULL) AS missing_key_lines
+FROM {once} GROUP BY 1""",
+        "stream_customer_upsert": f"""
+SELECT customer_id, v.first_name, v.last_name, v.email, v.gender, v.age_range, v.signup_date,
+       v.country
+FROM (SELECT customer_id,
+             arg_max_null(struct_pack(first_name := first_name, last_name := last_name,
+                                      email := email, gender := gender, age_range := age_range,
+                                      signup_date := signup_date, country := country), {order}) AS v
+      FROM ({CLEAN_EXTRACT_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id)""",
+        "stream_late_rows": f"""
+SELECT src_file, src_line, sale_date, landed_at, lag_days, sale_id FROM (
+  SELECT src_file, src_line, sale_date, landed_at, sale_id,
+         CAST(date_diff('day', sale_date, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER)
+           AS lag_days
+  FROM {once} WHERE sale_date IS NOT NULL) WHERE lag_days > 1""",
+    }
+
+
+STREAM_SQL = _stream_sql()
