@@ -119,3 +119,14 @@ def test_more_reports_match_reference_sql(spark, data_dir, name):
     for folder in ["sf0.001", "odd"]:
         d = os.path.join(data_dir, folder)
         sqlcheck.assert_same(getattr(jobs, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("day", ["2025-04-27", "2025-06-03", "2025-06-16"])
+def test_day_cast_check_matches_reference_sql(spark, data_dir, day):
+    import os
+    from salesloom.operators.clean_sql import check_castable_sql, day_filter_sql
+    compact = day.replace("-", "")
+    for folder in ["sf0.001", "odd"]:
+        d = os.path.join(data_dir, folder)
+        sqlcheck.assert_same(jobs.check_castable(spark, d, compact), d, check_castable_sql(day))
+        sqlcheck.assert_same(jobs.day_filter(spark, d, compact), d, day_filter_sql(day))
