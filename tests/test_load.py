@@ -189,3 +189,24 @@ def test_small_key_ranges_keep_untouched_ranges(spark, monkeypatch):
     assert len(ranges) >= 3  # items 1..5 in ranges of two ids
     diff = state_difference(wide.state(), narrow.state()).collect()
     assert all(r["changed_rows"] == 0 for r in diff)
+
+
+def test_replay_equals_day_by_day_on_real_requests(spark, small):
+    from salesloom import jobs
+    from salesloom.sources.warehouse import given_state
+    reqs = jobs._requests(spark, small)[:10]
+    raw, missing = jobs.extract(spark, small)
+    base = given_state(spark, small)
+    root = new_work_dir(spark, "test-requests")
+    source, counts, lines = L.stage_extract(spark, raw, f"{root}/extract")
+    run = RP.RequestRun(spark, f"{root}/replay", lines, counts, source, base,
+                        missing_columns=missing, chunk=4)
+    decisions = run.run(reqs)
+    seq = L.LoadRunner(spark, f"{root}/days", source, base, day_counts=counts,
+                       missing_columns=missing, staged_source=True)
+    outs = [seq.load_day(q.run_date, q.request_id) if q.run_date is not None
+            else seq.record(L.Outcome(None, "INVALID", 0, q.request_id)) for q in reqs]
+    assert [(d.status, d.raw_rows) for d in decisions] == [(o.status, o.raw_rows) for o in outs]
+    assert any(d.status == "OK" for d in decisions)
+    diff = state_difference(run.state(), seq.state()).collect()
+    assert all(r["changed_rows"] == 0 for r in diff), diff
