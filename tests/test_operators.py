@@ -62,3 +62,8 @@ def test_ranking_matches_window_functions(spark):
     for g in "abc":
         best = sorted((r for r in rows if r[2] == g), key=lambda r: (-r[1], r[0]))[:3]
         assert [top[(g, k + 1)] for k in range(len(best))] == [r[0] for r in best]
+
+
+def test_anomaly_days_match_reference_sql(spark, small):
+    sqlcheck.assert_same(jobs.revenue_anomaly_days(spark, small), small,
+                         mining.REVENUE_ANOMALY_DAYS_SQL)
