@@ -709,3 +709,9 @@ def repeat_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFram
     """Each customer's probability of buying again within thirty days."""
     from salesloom.plans import models
     return models.repeat_purchase_propensity(_star(spark, tables_dir))
+
+
+def warehouse_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and id span per fact table and sale month of the given warehouse."""
+    return RPT.warehouse_growth(read_table(spark, tables_dir, "wh_sale"),
+                                read_table(spark, tables_dir, "wh_sale_item"))

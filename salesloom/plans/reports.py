@@ -336,3 +336,29 @@ APPROX_TOP_PRODUCTS_SQL = """
 SELECT product_id, COUNT(*) AS count_estimate FROM wh_sale_item GROUP BY product_id
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM wh_sale_item)
 """
+
+
+def warehouse_growth(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Per fact table and month of sale date: rows and the id span they cover.
+
+    Ids that grow with time keep each month in few storage ranges, so a daily load
+    rewrites few of them; this report shows whether that holds.
+    """
+    s = sales.select(F.trunc("sale_date", "month").alias("month"), F.col("sale_id").alias("id"))
+    i = items.join(sales.select("sale_id", "sale_date"), "sale_id").select(
+        F.trunc("sale_date", "month").alias("month"), F.col("item_id").alias("id"))
+    parts = [s.withColumn("table_name", F.lit("fact_sale")),
+             i.withColumn("table_name", F.lit("fact_sale_item"))]
+    return parts[0].unionByName(parts[1]).groupBy("table_name", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+
+
+WAREHOUSE_GROWTH_SQL = """
+SELECT table_name, month, COUNT(*) AS rows, MIN(id) AS min_id, MAX(id) AS max_id FROM (
+  SELECT 'fact_sale' AS table_name, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+         sale_id AS id FROM wh_sale
+  UNION ALL
+  SELECT 'fact_sale_item', CAST(date_trunc('month', s.sale_date) AS DATE), i.item_id
+  FROM wh_sale_item i JOIN wh_sale s ON i.sale_id = s.sale_id)
+GROUP BY 1, 2
+"""

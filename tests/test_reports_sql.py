@@ -30,6 +30,7 @@ CASES = {
                                   reports.SALE_TOTAL_RECONCILIATION_SQL),
     "view_exclusions": (jobs.view_exclusions, reports.VIEW_EXCLUSIONS_SQL),
     "approx_top_products": (jobs.approx_top_products, reports.APPROX_TOP_PRODUCTS_SQL),
+    "warehouse_growth": (jobs.warehouse_growth, reports.WAREHOUSE_GROWTH_SQL),
 }
 
 
