@@ -177,38 +177,44 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str | None
 
 def stream_extract_load(spark: SparkSession, landing_dir: str, base_state: dict,
                         work_dir: str | None = None) -> DataFrame:
-    """Load the warehouse continuously: each micro-batch loads its lines, one daily load
-    per sale date it holds, onto the state published by the previous micro-batch.
+    """Load the warehouse continuously: each micro-batch loads its own lines, one load per
+    sale date it holds (ascending), onto the state the previous micro-batch published.
 
-    Returns the outcome of every (micro-batch, sale date) load.
+    A micro-batch's loads are replayed set-based and recorded under request ids derived
+    from the batch id, so a micro-batch delivered again after a failure is not applied
+    twice. Returns the outcome of every (micro-batch, sale date) load.
     """
-    from salesloom.plans.load import LoadRunner, clean_with_raw
+    from salesloom.plans.load import read_staged_extract, stage_extract
+    from salesloom.plans.replay import Request, RequestRun
     work = _work(spark, work_dir, "stream-load")
-    runner_root = f"{work}/warehouse"
-    outcomes_root = f"{work}/outcomes"
+    per_batch = 100000  # request ids: batch_id * per_batch + position of the date
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_with_raw(batch).where(F.col("sale_date").isNotNull())
-        staged_path = f"{work}/batches/batch={batch_id}"
-        lines.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        runner = LoadRunner(spark, runner_root,
-                            lambda d: staged.where(F.col("sale_date") == F.lit(d)), base_state)
-        # The dates of one micro-batch: a handful of sale days.
-        days = sorted(r["sale_date"] for r in staged.select("sale_date").distinct().collect())
-        rows = []
-        for d in days:
-            o = runner.load_day(d)
-            rows.append((batch_id, o.run_date, o.status, o.raw_rows))
-        spark.createDataFrame(rows, "batch_id long, run_date date, status string, raw_rows long") \
-            .write.mode("overwrite").parquet(f"{outcomes_root}/batch={batch_id}")
+        path = f"{work}/batches/batch={batch_id}"
+        if staged_ok(spark, path):
+            source, counts, lines = read_staged_extract(spark, path)
+        else:
+            source, counts, lines = stage_extract(spark, batch, path)
+        run = RequestRun(spark, f"{work}/warehouse", lines, counts, source, base_state)
+        days = sorted(counts)
+        run.run_new([Request(batch_id * per_batch + k, d) for k, d in enumerate(days)])
 
     raw = landing_stream(spark, landing_dir, files_per_batch=1)
     q = (raw.writeStream.option("checkpointLocation", f"{work}/checkpoint")
          .foreachBatch(load_batch).trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(outcomes_root).select("batch_id", "run_date", "status",
-                                                    "raw_rows")
+    from salesloom.sources.warehouse import Warehouse
+    published = Warehouse(spark, f"{work}/warehouse").latest()
+    rows = [((o["request_id"] or 0) // per_batch, o["run_date"], o["status"], o["raw_rows"])
+            for o in (published.outcomes if published else [])]
+    return spark.createDataFrame(
+        rows, "batch_id long, run_date string, status string, raw_rows long").select(
+        "batch_id", F.col("run_date").cast("date").alias("run_date"), "status", "raw_rows")
+
+
+def staged_ok(spark: SparkSession, path: str) -> bool:
+    from salesloom.plans.load import staged_extract_exists
+    return staged_extract_exists(spark, path)
 
 
 # --------------------------------------------------------------------------- reference SQL
