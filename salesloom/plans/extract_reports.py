@@ -535,3 +535,39 @@ BLANK_LABEL_FILTER_SQL = EXTRACT_REPORT_SQL["blank_label_filter"]
 LABEL_VARIANTS_SQL = EXTRACT_REPORT_SQL["label_variants"]
 CUSTOMER_CHANGE_LOG_SQL = EXTRACT_REPORT_SQL["customer_change_log"]
 REPRICING_IMPACT_SQL = EXTRACT_REPORT_SQL["repricing_impact"]
+
+
+def _member_and_quarantine_sql() -> dict:
+    from salesloom.operators.clean_sql import trimmed
+    simple = " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, {d} AS label, CAST(NULL AS VARCHAR) AS channel_label FROM l"
+        for d in _SIMPLE)
+    members = _over_clean(f""", l AS (SELECT * FROM c WHERE sale_date IS NOT NULL)
+SELECT DISTINCT dimension, label, channel_label FROM (
+  {simple}
+  UNION ALL SELECT 'campaign', channel_campaigns, channel FROM l
+  WHERE channel IS NOT NULL AND channel_campaigns IS NOT NULL
+    AND {trimmed('channel_campaigns')} <> '')
+WHERE label IS NOT NULL
+""")
+    required = ["item_id", "sale_id", "customer_id", "product_id", "quantity", "total_amount",
+                "channel", "channel_campaigns", "product_name", "category", "brand", "color",
+                "size"]
+    missing = ", ".join(f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" for c in required)
+    quarantine = _over_clean(f""", q AS (SELECT src_file, src_line,
+              list_filter(list_value(CASE WHEN sale_date IS NULL THEN 'sale_date' END),
+                          lambda x: x IS NOT NULL)
+              || list_transform(bad_columns, lambda b: 'cast:' || b)
+              || list_filter(list_value({missing}), lambda x: x IS NOT NULL)
+              || list_filter(list_value(CASE WHEN quantity <= 0 THEN 'range:quantity' END,
+                                        CASE WHEN total_amount < 0 THEN 'range:total_amount' END),
+                             lambda x: x IS NOT NULL) AS reasons
+        FROM (SELECT DISTINCT ON (src_file, src_line) * FROM c))
+SELECT src_file, src_line, reasons FROM q WHERE len(reasons) > 0
+""")
+    return {"distinct_members": members, "quarantine_bad_rows": quarantine}
+
+
+EXTRACT_REPORT_SQL.update(_member_and_quarantine_sql())
+DISTINCT_MEMBERS_SQL = EXTRACT_REPORT_SQL["distinct_members"]
+QUARANTINE_BAD_ROWS_SQL = EXTRACT_REPORT_SQL["quarantine_bad_rows"]

@@ -68,7 +68,8 @@ def test_cleaning_matches_reference_sql(spark, data_dir):
 @pytest.mark.parametrize("name", ["extract_file_manifest", "late_rows_report", "keep_first",
                                   "duplicate_item_report", "sale_date_moves", "surrogate_keys",
                                   "dimension_lookup", "campaign_name_collisions",
-                                  "email_conflicts", "null_key_filter", "distinct_entities"])
+                                  "email_conflicts", "null_key_filter", "distinct_entities",
+                                  "distinct_members", "quarantine_bad_rows"])
 def test_extract_reports_match_reference_sql(spark, data_dir, name):
     import os
     from salesloom.plans.extract_reports import EXTRACT_REPORT_SQL
