@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.sources.tables import work_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add a 1-based row number in ``order`` over the whole frame.
 
-    The sort range-partitions the rows; each row then takes its index inside its
-    partition plus the number of rows in all earlier partitions (one small aggregate
-    with one row per partition, joined back).
+    The sorted rows are stored once (checkpoint), because a second sort need not cut the
+    rows into the same partitions. Each row then takes its index inside its stored
+    partition plus the number of rows in all earlier partitions (one small aggregate with
+    one row per partition, joined back).
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+    work_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint().withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id())
     # Within one partition the ids rise by one per row; the minimum marks its start.
     bounds = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
