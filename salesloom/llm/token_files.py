@@ -10,6 +10,7 @@ The place of a part in the corpus is the prefix sum of the sizes before it, kept
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,8 @@ from salesloom.llm.words import slices
 from salesloom.sources.tables import new_work_dir
 
 END_ID = 2
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
+FINAL_STOP = re.compile(r"[.,](?=\s)(?<=[^\W_].)")
 NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id in the files
 
 PARTS = "part int, file string, width int, docs long, tokens long"
@@ -44,7 +46,10 @@ def mounted(folder: str) -> str:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once while it stays in the cache.
 
-    Right for tokenizers that drop white space before they merge, so that no token spans it.
+    For tokenizers that normalize (NFC, lower case), drop white space and split letters from
+    punctuation before they merge, so that no token spans two words. In texts of Latin-1
+    characters normalizing is plain lower-casing, so lower-cased words with a final comma or
+    stop set apart share their work. Other texts take the tokenizer's whole path.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -54,13 +59,20 @@ class WordEncoder:
         self.dtype = np.min_scalar_type(max(self.tokenizer.get_vocab_size(), END_ID)).newbyteorder("<")
         self.cache: dict[bytes, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        new = list({w for w in words if w not in self.cache})
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = {}, list(set(words))
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.cache[w] = np.array(e.ids, self.dtype).tobytes()
+        """The ids of a text, as little-endian integers of self.dtype."""
+        if not text or not (text.isascii() or max(text) < "\u0100"):
+            return self._ids([text or ""])[0]
+        words = FINAL_STOP.sub(r" \g<0>", text.lower()).encode().split()
+        if new := {w for w in words if w not in self.cache}:
+            if len(self.cache) + len(new) > CACHED_WORDS:
+                self.cache.clear()
+                new = set(words)
+            self.cache.update(zip(new, self._ids([w.decode() for w in new])))
         return b"".join(map(self.cache.__getitem__, words))
 
 
@@ -80,8 +92,8 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer_file: str, folder: str)
     with open(f"{file}.ids", "wb") as ids, open(f"{file}.offsets", "wb") as offsets, open(f"{file}.docs", "wb") as doc_ids:
         offsets.write(np.array([0], "<i8").tobytes())
         for batch in (s for b in batches for s in slices(b)):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                tokens += ids.write(encoder.encode(text) + end) // width
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), map(encoder.encode, batch.column("text").to_pylist())):
+                tokens += ids.write(encoded + end) // width
                 offsets.write(tokens.to_bytes(8, "little"))
                 doc_ids.write((NO_ID if doc_id is None else doc_id).to_bytes(8, "little", signed=True))
                 docs += 1
