@@ -53,12 +53,13 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ends = np.append(frequent, np.uint64(0))  # hash 0 past the end: its n-gram only comes late
     for batch in (s for b in batches for s in slices(b)):
         ids, sizes, heads = [], [], []
         for ngrams in _sets(batch, words):
             n = len(ngrams)
             length = n - (percent * n + 99) // 100 + 1
-            late = np.isin(ngrams, frequent, kind="sort") if n else np.zeros(0, bool)
+            late = ends[np.searchsorted(frequent, ngrams)] == ngrams
             ids.append(_set_id(ngrams))
             sizes.append(n)
             heads.append(np.concatenate([ngrams[~late], ngrams[late]])[:length if n else 0].view(np.int64))
@@ -139,6 +140,12 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return named.join(names, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns, with one kept of each linked group: that with the smallest doc_id."""
+    copies = link_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all documents that share nine tenths of their three-word n-grams."""
     return link_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)

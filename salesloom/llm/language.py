@@ -143,6 +143,16 @@ def identify_language(docs: DataFrame, net: Network) -> DataFrame:
     return texts.mapInArrow(partial(_add, net=net), "doc_id long, text string, lang_pred string, score double")
 
 
+def _known(batches: Iterator[pa.RecordBatch], net: Network) -> Iterator[pa.RecordBatch]:
+    for batch in (s for b in batches for s in slices(b)):
+        yield batch.filter(pa.array([x != UNKNOWN for x in predict(net, batch.column("text"))[0]], pa.bool_()))
+
+
+def drop_unidentified(docs: DataFrame, net: Network) -> DataFrame:
+    """The documents, all columns, without those whose language is `und`."""
+    return docs.mapInArrow(partial(_known, net=net), docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of all documents, learning from those not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
