@@ -3,7 +3,8 @@
 All n-grams share one global order: frequent ones last, else by hash. Two sets that are
 similar enough have an n-gram in common among the first few of either, so only those are
 indexed. The order is cut into fragments; for each candidate pair the overlap is counted
-in every fragment separately and summed per pair.
+in every fragment separately and summed per pair. Before that, a pair is dropped if its
+parity sketches differ in more bits than similar sets can have n-grams of their own.
 
 Equal sets are joined once. Within a group that shares an n-gram, each set is first compared
 with a few pivots; sets that end in one component need no comparison with each other, and
@@ -30,8 +31,12 @@ FRAGMENTS = 8
 FREQUENT_TEXTS = 3
 FREQUENT_NGRAMS = 100_000
 #: Rounds of pivots go on while more pairs than this for each indexed n-gram are left, PIVOT_ROUNDS at most.
-PAIRS_LEFT = 1
+PAIRS_LEFT = 20
 PIVOT_ROUNDS = 6
+#: Bits of a sketch: each is the parity of the number of n-grams that fall on it.
+SKETCH_BITS = 1024
+#: So many set ids at most are sent to all tasks (16 bytes each) to pick their texts; more are joined by shuffle.
+BROADCAST_SETS = 500_000
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -45,6 +50,11 @@ def _set_id(ngrams: np.ndarray) -> int:
     return int(mix(np.sum(mix(ngrams + np.uint64(1)), keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def _sketch(ngrams: np.ndarray) -> np.ndarray:
+    odd = np.bincount((ngrams >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         ngrams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *_sets(batch, words)]), return_counts=True)
@@ -55,16 +65,17 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     ends = np.append(frequent, np.uint64(0))  # hash 0 past the end: its n-gram only comes late
     for batch in (s for b in batches for s in slices(b)):
-        ids, sizes, heads = [], [], []
+        ids, sizes, heads, sketches = [], [], [], []
         for ngrams in _sets(batch, words):
             n = len(ngrams)
             length = n - (percent * n + 99) // 100 + 1
             late = ends[np.searchsorted(frequent, ngrams)] == ngrams
             ids.append(_set_id(ngrams))
             sizes.append(n)
+            sketches.append(_sketch(ngrams))
             heads.append(np.concatenate([ngrams[~late], ngrams[late]])[:length if n else 0].view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64()))],
-                                         ["doc_id", "text_id", "set_id", "n", "head"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                                         ["doc_id", "text_id", "set_id", "n", "head", "sketch"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -76,6 +87,25 @@ def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             pa.array([p.view(np.int64) for _, _, p in rows], pa.list_(pa.int64()))], ["set_id", "fragment", "ngrams"])
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches allow the similarity. Each differing bit stands for an n-gram that only one set has."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    total = F.col("n_a") + F.col("n_b")
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
+    return pairs.where(bits <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b", "n_a", "n_b")
+
+
+def _parts(texts: DataFrame, index: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The n-grams, by fragment, of all sets in the pairs, each read again from one document."""
+    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    sought = index.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of")).checkpoint()
+    if sought.count() <= BROADCAST_SETS:
+        sought = F.broadcast(sought)
+    again = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of.doc_id")) & (F.col("text_id") == F.col("of.text_id"))).select("set_id", "text")
+    return again.mapInArrow(partial(_fragments, words=words), "set_id long, fragment int, ngrams array<long>").dropDuplicates(["set_id", "fragment"]).checkpoint()
+
+
 def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough: overlaps counted by fragment and summed."""
     left = pairs.join(parts.select(F.col("set_id").alias("a"), "fragment", F.col("ngrams").alias("of_a")), "a")
@@ -108,14 +138,12 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = texts.withColumn("text_id", F.xxhash64("text"))
     counted = texts.mapInArrow(partial(_frequent, words=words), "ngram long, texts long").groupBy("ngram").agg(F.sum("texts").alias("texts"))
     frequent = np.sort(np.array([r[0] for r in counted.orderBy(F.desc("texts"), "ngram").limit(FREQUENT_NGRAMS).collect()], np.int64).view(np.uint64))
-    index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequent=frequent), "doc_id long, text_id long, set_id long, n long, head array<long>").checkpoint()
+    index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequent=frequent), "doc_id long, text_id long, set_id long, n long, head array<long>, sketch array<long>").checkpoint()
 
-    heads = index.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "n", F.explode("head").alias("ngram")).repartition("ngram")
+    sets = index.where("n > 0").select("set_id", "n", "head", "sketch").dropDuplicates(["set_id"])
+    heads = sets.select("set_id", "n", F.explode("head").alias("ngram")).repartition("ngram")
     shared = heads.join(heads.groupBy("ngram").count().where("count > 1"), "ngram").select("ngram", "set_id", "n").checkpoint()
-    # Each set is read again from one document; a repeated row gives its fragments once.
-    sought = index.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of"))
-    again = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of.doc_id")) & (F.col("text_id") == F.col("of.text_id"))).select("set_id", "text")
-    parts = again.mapInArrow(partial(_fragments, words=words), "set_id long, fragment int, ngrams array<long>").dropDuplicates(["set_id", "fragment"]).checkpoint()
+    sets = sets.select("set_id", "sketch").join(shared.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
 
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
@@ -131,7 +159,8 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
         last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= PAIRS_LEFT * rows)
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = left if last else left.groupBy("ngram").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("p")).select("ngram", "p.*")
-        links = links.union(_links(_candidates(pivots, left, percent, last), parts, percent)).checkpoint()
+        pairs = _alike(_candidates(pivots, left, percent, last), sets, percent).checkpoint()
+        links = links.union(_links(pairs, _parts(texts, index, pairs, words), percent)).checkpoint()
         components = connected_components(links)
         if last:
             break
