@@ -33,8 +33,10 @@ FREQUENT_NGRAMS = 100_000
 #: Rounds of pivots go on while more pairs than this for each indexed n-gram are left, PIVOT_ROUNDS at most.
 PAIRS_LEFT = 20
 PIVOT_ROUNDS = 6
-#: Bits of a sketch: each is the parity of the number of n-grams that fall on it.
-SKETCH_BITS = 1024
+#: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
+#: LARGE_SET n-grams and more have longer ones; a pair of one each skips this filter.
+SKETCH_BITS, LARGE_SKETCH_BITS = 1 << 10, 1 << 14
+LARGE_SET = 2_000
 #: So many set ids at most are sent to all tasks (16 bytes each) to pick their texts; more are joined by shuffle.
 BROADCAST_SETS = 500_000
 
@@ -51,7 +53,8 @@ def _set_id(ngrams: np.ndarray) -> int:
 
 
 def _sketch(ngrams: np.ndarray) -> np.ndarray:
-    odd = np.bincount((ngrams >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    size = SKETCH_BITS if len(ngrams) < LARGE_SET else LARGE_SKETCH_BITS
+    odd = np.bincount((ngrams >> np.uint64(20)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -93,7 +96,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     total = F.col("n_a") + F.col("n_b")
     bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
-    return pairs.where(bits <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b", "n_a", "n_b")
+    return pairs.where((F.size("sketch_a") != F.size("sketch_b")) | (bits <= total - 2 * F.ceil(percent * total / (100 + percent)))).select("a", "b", "n_a", "n_b")
 
 
 def _parts(texts: DataFrame, index: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
