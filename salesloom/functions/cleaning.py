@@ -21,7 +21,7 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
 _INT_TEXT = r"^[+-]?\d+(\.\d+)?$"
 _MONEY_TEXT = r"^[+-]?\d+(\.\d+)?$"
 _PERCENT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 MONEY_LIMIT = 100000000  # NUMERIC(10,2) holds absolute values below 10^8

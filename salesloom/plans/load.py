@@ -159,8 +159,8 @@ class Stager:
     def __call__(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         parts = [df.withColumn("stage_kind", F.lit(k)) for k, df in frames.items()]
         union = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
-        # Derived day frames are at most as large as the day: a few files per kind.
-        union = union.repartition(self._files(), "stage_kind")
+        # Derived day frames are at most as large as the day: a few files per kind, rows dealt evenly.
+        union = union.repartition(self._files())
         path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
         union.write.partitionBy("stage_kind").parquet(path)
         back = self.spark.read.schema(union.schema).parquet(path)

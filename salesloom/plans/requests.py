@@ -40,11 +40,11 @@ def resolve_run_dates(requests: DataFrame) -> DataFrame:
     df = requests.select("request_id", text.alias("_t"),
                          F.when(use_conf, "conf").otherwise("logical").alias("source"))
     t = F.col("_t")
-    shaped = t.rlike(r"^\d{5,8}$")
+    shaped = t.rlike(r"^\d{5,8}\z")
     month_len = "CASE WHEN substring(_t, 5, 2) RLIKE '^(0[1-9]|1[0-2])$' THEN 2 ELSE 1 END"
     month = F.expr(f"substring(_t, 5, {month_len})")
     rest = F.expr(f"substring(_t, 5 + {month_len})")
-    day_ok = rest.rlike(r"^\d{1,2}$")
+    day_ok = rest.rlike(r"^\d{1,2}\z")
     iso = F.concat_ws("-", F.substring(t, 1, 4), F.lpad(month, 2, "0"), F.lpad(rest, 2, "0"))
     parsed = F.when(shaped & day_ok, F.try_to_date(iso, "yyyy-MM-dd"))
     parsed = F.when(F.substring(t, 1, 4) != "0000", parsed)

@@ -4,8 +4,8 @@ The landing folder receives Parquet files of extract lines in landing order. Eve
 stream here reads it with ``readStream`` (a bounded number of files per micro-batch),
 cleans lines with the same column expressions as the batch jobs, and keeps its
 results in a keyed table that each micro-batch upserts through ``foreachBatch``.
-Copies of a line carry the same ``landed_at``, so de-duplication keys include it and a
-watermark on ``landed_at`` bounds the de-duplication state.
+Copies of a line carry the same ``landed_at``, so de-duplication keys include it. All
+keys are remembered, so a line that lands very late is neither lost nor doubled.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from salesloom.functions.cleaning import utc_date, utc_hour
 from salesloom.model import CUSTOMER_ATTRS, EXTRACT_SCHEMA, FILE_ORDER
 from salesloom.operators.clean import clean_extract
 
-# How far behind the newest landed line a copy may still arrive.
-DEDUP_DELAY = "8 days"
 LINE_KEY = ["src_file", "src_line", "landed_at"]
 
 
@@ -30,8 +28,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One copy of each landed line; state older than the watermark is dropped."""
-    return lines.withWatermark("landed_at", DEDUP_DELAY).dropDuplicates(LINE_KEY)
+    """One copy of each landed line, however late it lands: the keys seen are kept for good."""
+    return lines.dropDuplicates(LINE_KEY)
 
 
 class KeyedTable:
