@@ -1,9 +1,11 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Texts are split into words by a pattern. Each distinct word of the corpus is encoded once:
-its bytes, as hexadecimal text, are folded by merging the neighbours of lowest rank until no
-merge is left. Ranks are a literal in the plan, an array of small maps addressed by checksum,
-so a lookup doesn't search the vocabulary. Words meet their documents again in a join.
+Texts are split into words by a pattern. A word's bytes are folded by merging the neighbours
+of lowest rank until no merge is left. The words that the corpus repeats most are folded once
+and sent to all tasks as a literal, beside the vocabulary's own whole words; a rarer word is
+folded where it stands. So no text and no word leaves its task, and only distinct words are
+shuffled, to count them. Lookups are literal arrays of small buckets, addressed by a hash,
+as one map would be searched from end to end.
 """
 
 from __future__ import annotations
@@ -16,70 +18,120 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.sources.tables import work_root
-
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BUCKETS = 1 << 16
+#: So many repeated words are encoded ahead (about 60 bytes each in every task); others give the same ids in place.
+REPEATED_WORDS = 100_000
 
 
-def read_ranks(rank_file: str) -> dict[str, int]:
-    """Rank by piece, in upper-case hexadecimal."""
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Rank by piece."""
     with open(rank_file, "rb") as lines:
-        return {base64.b64decode(piece).hex().upper(): int(rank) for piece, rank in map(bytes.split, lines)}
+        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def rank_lookup(ranks: dict[str, int]) -> Column:
-    """The ranks as a literal: BUCKETS maps, each with the pieces of one checksum."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        buckets[zlib.crc32(piece.encode()) % BUCKETS][piece] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+def _let(value: Column, body) -> Column:
+    """body(value), with the value computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
 
+def _literal(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-def encode_word(word: Column, ranks: Column) -> Column:
-    """Token ids of one word."""
-    rank = lambda piece: F.try_element_at(F.get(ranks, (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")), piece)
+
+def encoding_tables(ranks: dict[bytes, int], known: dict[str, list[int]]) -> Column:
+    """All lookups as one literal: joint ranks of neighbours, ranks of single bytes, ids of known words."""
+    size = max(ranks.values()) + 1
+    pairs, joint = [[] for _ in range(BUCKETS)], [[] for _ in range(BUCKETS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                key = left * size + right
+                pairs[key % BUCKETS].append(key)
+                joint[key % BUCKETS].append(rank)
+    words: list[dict[str, list[int]]] = [{} for _ in range(BUCKETS)]
+    for word, ids in known.items():
+        words[zlib.crc32(word.encode()) % BUCKETS][word] = ids
+    return F.struct(
+        F.lit(size).cast("long").alias("size"), _literal(pairs, "array<array<bigint>>").alias("pairs"), _literal(joint, "array<array<int>>").alias("joint"),
+        _literal([ranks[bytes([b])] for b in range(256)], "array<int>").alias("bytes"), _literal(words, "array<map<string,array<int>>>").alias("words"))
+
+
+def _joint_rank(tables: Column, left: Column, right: Column) -> Column:
+    """The rank of two neighbours' joint piece; null if there is none."""
+    return _let(left * tables["size"] + right, lambda key: F.get(
+        F.get(tables["joint"], key % BUCKETS), F.array_position(F.get(tables["pairs"], key % BUCKETS), key) - 1))
+
+
+def fold_word(tables: Column, word: Column) -> Column:
+    """Merge the leftmost neighbours of lowest rank, again and again.
+
+    The state holds the parts and, beside them, each neighbouring pair's rank, so a merge
+    looks up two pairs only.
+    """
+    nothing = F.array().cast("array<int>")
 
     def merge(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        found = F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, F.lit(2), F.size(parts) - 1), lambda a, b: rank(F.concat(a, b)))
-        least = lambda found: F.struct(F.array_min(found).alias("rank"), F.array_position(found, F.array_min(found)).cast("int").alias("at"))
-        def apply(best: Column) -> Column:
-            at = best["at"]
-            joined = F.concat(F.slice(parts, F.lit(1), at - 1), F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))), F.slice(parts, at + 2, F.size(parts)))
-            return F.when(best["rank"].isNull(), F.struct(parts.alias("parts"), F.lit(True).alias("done"))).otherwise(F.struct(joined.alias("parts"), (F.size(joined) < 2).alias("done")))
-        best = F.element_at(F.transform(F.array(found), least), 1)
-        return F.when(state["done"], state).otherwise(F.element_at(F.transform(F.array(best), apply), 1))
-
-    hexed = F.hex(word.cast("binary"))
-    size = F.octet_length(word)
-    parts = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(hexed, i * 2 + 1, F.lit(2)))
-    start = F.struct(parts.alias("parts"), (size < 2).alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(1), size), start, merge, lambda s: F.transform(s["parts"], rank))
-    return F.when(rank(hexed).isNotNull(), F.array(rank(hexed))).otherwise(folded)
-
-
-def encode_texts(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
+        parts, pairs = state["parts"], state["pairs"]
+
+        def apply(at: Column) -> Column:
+            joint, end = F.get(pairs, at - 1), F.size(parts)
+            before = F.when(at > 1, F.array(_joint_rank(tables, F.get(parts, at - 2), joint))).otherwise(nothing)
+            after = F.when(at < end - 1, F.array(_joint_rank(tables, joint, F.get(parts, at + 1)))).otherwise(nothing)
+            return F.struct(
+                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joint), F.slice(parts, at + 2, end)).alias("parts"),
+                F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(pairs, at + 2, end)).alias("pairs"))
+
+        return F.when(F.array_min(pairs).isNull(), state).otherwise(_let(F.array_position(pairs, F.array_min(pairs)).cast("int"), apply))
+
+    letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    parts = F.transform(letters, lambda letter: F.get(tables["bytes"], F.ascii(letter)))
+    start = _let(parts, lambda parts: F.struct(parts.alias("parts"), F.transform(
+        F.slice(parts, F.lit(2), F.size(parts)), lambda right, i: _joint_rank(tables, F.get(parts, i), right)).alias("pairs")))
+    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: state["parts"])
+
+
+def encode_word(tables: Column, word: Column) -> Column:
+    """Token ids of one word: looked up if known, else folded."""
+    bucket = F.get(tables["words"], (F.crc32(word.cast("binary")) % BUCKETS).cast("int"))
+    return F.coalesce(F.try_element_at(bucket, word), fold_word(tables, word))
+
+
+def whole_words(ranks: dict[bytes, int]) -> dict[str, list[int]]:
+    """The pieces that are text by themselves: as words they are one token, whatever their merges."""
+    found = {}
+    for piece, rank in ranks.items():
+        try:
+            found[piece.decode()] = [rank]
+        except UnicodeDecodeError:  # part of a character
+            continue
+    return found
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and `ids`, the token ids of each whole text.
 
     docs has doc_id and text; other columns are ignored and repeated rows kept. A null or
     empty text has no ids.
     """
-    work_root(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
-                       F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("words"))
-    distinct = rows.select(F.explode("words").alias("word")).distinct()
-    encoded = distinct.select("word", encode_word(F.col("word"), rank_lookup(ranks)).alias("ids")).checkpoint()
-    placed = rows.select("row", "doc_id", F.posexplode_outer("words").alias("at", "word")).join(encoded, "word", "left")
-    return placed.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("found")).select(
-        "doc_id", F.flatten(F.filter(F.col("found.ids"), lambda i: i.isNotNull())).alias("ids"))
-
-
-def decode(ids: Column, ranks: dict[str, int]) -> Column:
+    spark = docs.sparkSession
+    known = whole_words(ranks)
+    rows = docs.select(F.col("doc_id").cast("long"), F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("words"))
+    counts = rows.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
+    repeated = [(word,) for word, _ in counts.orderBy(F.desc("count"), "word").limit(REPEATED_WORDS).collect() if word not in known]
+    tables = encoding_tables(ranks, {})
+    folded = spark.createDataFrame(repeated, "word string").select("word", _let(tables, lambda t: fold_word(t, F.col("word"))).alias("ids"))
+    known |= {word: ids for word, ids in folded.collect()}
+    tables = encoding_tables(ranks, known)
+    return rows.select("doc_id", _let(tables, lambda t: F.flatten(F.transform("words", lambda word: encode_word(t, word)))).alias("ids"))
+
+
+def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for: their pieces one after another."""
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece
+        pieces[rank] = piece.hex()
     known = F.split(F.lit(",".join(pieces)), ",")
     return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(known, i)), ""))
 
