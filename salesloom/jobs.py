@@ -189,11 +189,14 @@ class DayJob:
         self.state = given_state(spark, tables_dir) if state is None else state
         stager = L.Stager(spark, new_work_dir(spark, "stage"))
         self.lines = stager.lines(L.clean_with_raw(L.day_filter(raw, self.run_date)))
+        self.has_lines = stager.rows > 0
         self.plan = L.plan_day(self.state, self.lines, self.run_date, self.missing, stager)
         self._status = None
 
     def violations(self) -> DataFrame:
-        return self.plan.violations()
+        """Every violation of the next state; a day without lines has none."""
+        found = self.plan.violations()
+        return found if self.has_lines else found.where(F.lit(False))
 
     def rejected(self) -> bool:
         """Whether validation rejects the day (a day without lines is never rejected)."""

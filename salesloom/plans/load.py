@@ -218,7 +218,8 @@ def check_castable(lines: DataFrame) -> DataFrame:
 
     Discounts, customer and product ids and prices count on every line; sale ids and
     totals on each sale's first line; item ids, sale ids, product ids and quantities on
-    each item's first line. Copies of a line give one row.
+    each item's first line. Lines with the same unreadable id text form one sale or item,
+    so the id is reported; lines without an id form none. Copies of a line give one row.
     """
     def unreadable(frame: DataFrame, cols: list[str]) -> DataFrame:
         hits = F.array_compact(F.array(*[
@@ -229,11 +230,15 @@ def check_castable(lines: DataFrame) -> DataFrame:
                 .select("src_file", "src_line", F.explode(hits).alias("h"))
                 .select("src_file", "src_line", "h.rule", "h.value"))
 
-    carried = ["src_file", "src_line", "bad_columns"]
-    sale_first = keep_first(lines.where(F.col("sale_id").isNotNull()), ["sale_id"], FILE_ORDER,
-                            carried + [f"raw_{c}" for c in SALE_FIRST_LINE])
-    item_first = keep_first(lines.where(F.col("item_id").isNotNull()), ["item_id"], FILE_ORDER,
-                            carried + [f"raw_{c}" for c in ITEM_FIRST_LINE])
+    def first_lines(key: str, cols: list[str]) -> DataFrame:
+        unread = F.when(F.array_contains("bad_columns", key), F.col(f"raw_{key}"))
+        keyed = lines.withColumn("unread_id", F.when(F.col(key).isNull(), unread))
+        return keep_first(keyed.where(F.col(key).isNotNull() | F.col("unread_id").isNotNull()),
+                          [key, "unread_id"], FILE_ORDER,
+                          ["src_file", "src_line", "bad_columns"] + [f"raw_{c}" for c in cols])
+
+    sale_first = first_lines("sale_id", SALE_FIRST_LINE)
+    item_first = first_lines("item_id", ITEM_FIRST_LINE)
     hits = (unreadable(lines, EVERY_LINE).unionByName(unreadable(sale_first, SALE_FIRST_LINE))
             .unionByName(unreadable(item_first, ITEM_FIRST_LINE)))
     return hits.select(

@@ -99,6 +99,7 @@ FAULTS = [
     ("quantity", G.with_change(0, "quantity", "0")),
     ("total", G.with_change(4, "total_amount", "-1")),
     ("discount", G.with_change(0, "discount_percent", "abc")),
+    ("item id", G.with_change(0, "item_id", "abc")),
 ]
 FAULTS[0][1][4][G.HEADER.index("brand")] = ""  # both day-1 lines of product 11
 
@@ -124,7 +125,7 @@ def test_each_fault_rejects_its_day(spark):
     assert run.state()["fact_sale_item"].count() == 4
 
 
-@pytest.mark.parametrize("name", ["email", "price", "orphan"])
+@pytest.mark.parametrize("name", ["email", "price", "orphan", "item id"])
 def test_rejected_day_changes_nothing(spark, name):
     rows = dict(FAULTS)[name]
     runner, [o] = sequential(spark, G.extract(spark, rows), [G.DAY1])
@@ -178,6 +179,14 @@ def test_unreadable_line_outside_day_raises_nothing(spark):
     assert cast.count() == 0
 
 
+def test_unreadable_id_is_reported_and_missing_id_skipped(spark):
+    rows = G.with_change(0, "item_id", "abc")
+    rows[1][G.HEADER.index("item_id")] = ""
+    raw = bind_extract(G.extract(spark, rows))[0]
+    cast = L.check_castable(L.clean_with_raw(L.day_filter(raw, G.DAY1)))
+    assert [tuple(r) for r in cast.collect()] == [("extract", "cast:item_id", "landing/sales.csv:2", "abc")]
+
+
 def test_small_key_ranges_keep_untouched_ranges(spark, monkeypatch):
     import salesloom.sources.warehouse as W
     days = [G.DAY1, G.DAY2, G.DAY1]
