@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BUCKETS = 1 << 16
+#: A prime, so that keys made of two ids spread evenly.
+BUCKETS = 65_537
 #: So many repeated words are encoded ahead (about 60 bytes each in every task); others give the same ids in place.
 REPEATED_WORDS = 100_000
 
