@@ -125,16 +125,8 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, across: bool) -
     return pairs.select("a", "b", "n_a", "n_b").distinct()
 
 
-def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's number of distinct n-grams and its component.
-
-    Two documents are linked when percent/100 or more of the n-grams in either are in both.
-    docs has doc_id and text; other columns are ignored. N-grams are runs of `words` words
-    (ASCII white space between them, A-Z lower-cased); a shorter text is one n-gram. A null or
-    blank text has none and is linked with nothing. component_id is the smallest doc_id that
-    links lead to, the document's own included. Repeated rows are kept, linked with each other;
-    null ids stay null and are never a component's name if it has another.
-    """
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each document doc_id, text_id (its text's hash), n (its number of distinct n-grams) and component."""
     spark = docs.sparkSession
     work_root(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -167,15 +159,44 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
         components = connected_components(links)
         if last:
             break
-    named = index.select("doc_id", "n", "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return index.select("doc_id", "text_id", "n", "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
+def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's number of distinct n-grams and its component.
+
+    Two documents are linked when percent/100 or more of the n-grams in either are in both.
+    docs has doc_id and text; other columns are ignored. N-grams are runs of `words` words
+    (ASCII white space between them, A-Z lower-cased); a shorter text is one n-gram. A null or
+    blank text has none and is linked with nothing. component_id is the smallest doc_id that
+    links lead to, the document's own included. Repeated rows are kept, linked with each other;
+    null ids stay null and are never a component's name if it has another.
+    """
+    named = _components(docs, words, percent)
     names = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(names, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns, with one kept of each linked group: that with the smallest doc_id."""
-    copies = link_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The documents, all columns, with one row kept of each linked group: that with the smallest doc_id.
+
+    A row without an id is kept only if no row of its group has one. Rows with the same id are
+    told apart by their texts, and of rows equal in both any one is kept. Null and blank texts
+    are linked with nothing and all stay.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    rows = _components(docs, words, percent).where("n > 0").groupBy("component", row.alias("row")).count().checkpoint()
+    best = rows.groupBy("component").agg(F.min("row").alias("best"))
+    changed = rows.join(best, "component").withColumn("repeated", F.col("row") == F.col("best")).where("NOT repeated OR count > 1")
+    changed = changed.select(F.col("row.doc_id").alias("_id"), F.col("row.text_id").alias("_text_id"), "repeated").checkpoint()
+    few = changed.count() <= BROADCAST_SETS
+
+    def matching(changed: DataFrame, how: str) -> DataFrame:
+        same = docs["doc_id"].cast("long").eqNullSafe(changed["_id"]) & (F.xxhash64(docs["text"].cast("string")) == changed["_text_id"])
+        return docs.join(F.broadcast(changed) if few else changed, same, how)
+
+    kept, repeated = matching(changed, "left_anti"), changed.where("repeated")
+    return kept if repeated.isEmpty() else kept.unionAll(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

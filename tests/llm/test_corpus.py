@@ -83,6 +83,17 @@ def test_jaccard_links(docs):
     assert got[4, 0] == 4 and got[6, 1] == 6
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c, d = (passage(i, 60) for i in range(200, 204))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (None, a + " end", "x"),  # repeated rows, and a copy without an id
+            (None, b, "x"), (None, b, "x"), (None, b + " end", "x"),  # a group without ids
+            (2, c, "x"), (3, c + " end", "x"), (3, d, "x"),  # an id of both a copy and a text of its own
+            (4, None, "x"), (4, None, "x"), (None, " ", "x")]
+    got = jaccard.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, text_id string")).collect()
+    assert len(got) == 7 and {(1, a), (2, c), (3, d), (4, None), (None, " ")} < {(r["doc_id"], r["text"]) for r in got}
+    assert len([r for r in got if r["text"] in (b, b + " end")]) == 1
+
+
 def test_shards_keep_the_mixture(spark):
     rows = spark.range(1000).selectExpr("id AS doc_id", "'t' AS text", "IF(id % 3 = 0, 'a', concat('b', id % 7)) AS source")
     got = sharding.interleaved_shards(rows).join(rows.select("doc_id", "source"), "doc_id").toPandas()
