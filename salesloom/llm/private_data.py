@@ -20,6 +20,15 @@ CONTEXT_BONUS = 0.2
 #: Spans that score less stay in the text when it is redacted.
 REDACT_SCORE = 0.5
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
+
 _LOCAL, _DOMAIN = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 
 
@@ -41,7 +50,11 @@ def _mod_97(match: Column) -> Column:
 
 
 class Kind(NamedTuple):
-    """A kind of personal data; a match counts only if it is confirmed."""
+    """A kind of personal data; a match counts only if it is confirmed.
+
+    With `head`, the pattern takes that many characters and looks ahead at the whole match, its
+    group 1, so that the next match may begin inside one that is not confirmed.
+    """
 
     name: str
     pattern: str
@@ -49,6 +62,7 @@ class Kind(NamedTuple):
     context: str
     score: float
     base: bool = True
+    head: int = 0
 
 
 KINDS = [
@@ -56,7 +70,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda m: m.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})?(?:\.|$)){4}$"), r"\bip\b|host|server|address", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda m: let(_digits(m), lambda d: F.length(d).between(12, 19) & F.call_function("luhn_check", d)), "card|visa|credit|payment", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), "phone|call|tel|mobile|fax", 0.6),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", lambda m: _mod_97(m) == 1, "iban|account|bank", 0.8, False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", lambda m: _mod_97(m) == 1, "iban|account|bank", 0.8, False, 4),
 ]
 
 
@@ -68,7 +82,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         def step(before: Column, pair: Column) -> Column:
             start = before["at"] + F.length(pair["piece"])
             end = start + F.length(pair["match"])
-            return ends(F.concat(before["done"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match")))), end)
+            return ends(F.concat(before["done"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match")))), start + kind.head if kind.head else end)
         pairs = F.slice(F.arrays_zip(pieces.alias("piece"), found.alias("match")), F.lit(1), F.size(found))
         none = F.array().cast("array<struct<start:int,end:int,match:string>>")
         return F.aggregate(pairs, ends(none, F.lit(0)), step, lambda all_: all_["done"])
@@ -78,7 +92,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
 
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.head > 0)))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     return let(matches, lambda found: F.when(F.size(found) == 0, none).otherwise(
         F.transform(F.filter(locate(found), lambda s: kind.confirmed(s["match"])), scored)))
@@ -87,7 +101,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
 def private_spans(text: Column) -> Column:
     """All personal data in a text, by start and kind: code points from 0, end exclusive.
 
-    Null counts as empty. Matches of one kind never overlap; those of two kinds may.
+    Null counts as empty. Matches of two kinds may overlap, and so may account numbers; others of one kind never do.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     return F.array_sort(F.concat(*(_spans(text, rank, kind) for rank, kind in enumerate(KINDS))))

@@ -77,6 +77,14 @@ def test_private_data(docs, no_docs):
     assert private_data.find_private_data(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, no real accounts.
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [f"{number} BIC COBADEFFXXX", "DE89370400440532013000 2024", f"to NL22 {number} 15 EUR", f"{number}1", "NO93 8601 1117 947 OSLO", "DE88370400440532013000"]
+    got = private_data.redact_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == ["[IBAN] BIC COBADEFFXXX", "[IBAN] 2024", "to NL22 [IBAN] 15 EUR", texts[3], "[IBAN] OSLO", texts[5]]
+
+
 def test_jaccard_links(docs):
     got = {(r["doc_id"], r["n_shingles"]): r["component_id"] for r in jaccard.link_documents(docs, 3, 90).collect()}
     assert {i: c for (i, _), c in got.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, None: None, 8: 8, 9: 9}
