@@ -1,10 +1,12 @@
 """Benchmark passages inside documents, found by SimHash over item-sized windows.
 
-Every run of as many words as a benchmark item's core holds gets a 64-bit SimHash. An
-index over four 16-bit blocks finds every core within RADIUS bits: two fingerprints at
+Each benchmark item has several cores, runs of its words spread so that no edit which keeps
+the item similar enough touches them all. Every run of as many words as a core holds gets a
+64-bit SimHash. An index over four 16-bit blocks finds every core within RADIUS bits: two fingerprints at
 most 11 bits apart differ by at most 2 bits in some block, so listing each core under all
 block values within 2 bits misses none. Each candidate is then verified exactly, by the
-weighted similarity of five-word shingles between the item and the words around the place.
+weighted similarity of five-word shingles between the item and the best run of words around
+the place.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations
+from itertools import combinations, count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +29,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 11
 BLOCK_RADIUS = 2  # RADIUS // 4
-#: Window sizes grow by about half; an item is sought by cores of the largest size it can hold.
-CORE_WORDS = (5, 8, 12, 18, 27, 40, 60, 90)
+#: Window sizes grow by about half; an item's cores have the largest size at which all of them fit.
+CORE_WORDS = (5, 8, 12, 18)
 #: Bytes of benchmark text that one pass over the documents takes; a larger benchmark takes more passes.
 PASS_BYTES = 8 << 20
 
@@ -77,10 +79,29 @@ def _shingles(hashes: np.ndarray) -> Counter:
     return Counter(zip(*(h[i:] for i in range(SHINGLE_WORDS))))
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """Jaccard similarity of shingles weighted by how often each occurs."""
-    both = sum(min(n, b[s]) for s, n in a.items() if s in b)
-    return both / (a.total() + b.total() - both or 1)
+def best_place(item: Counter, size: int, hashes: np.ndarray, starts: range, likely: int) -> tuple[int, float]:
+    """Start of the run of `size` words most like the item, and the Jaccard similarity of their weighted shingles.
+
+    Runs may begin before the text or end after it; only words inside count. Of equal ones `likely` is preferred.
+    """
+    low = max(0, starts[0])
+    runs = list(zip(*(hashes[low + i:starts[-1] + size].tolist() for i in range(SHINGLE_WORDS))))
+    inside, both, begin, end, total = Counter(), 0, 0, 0, item.total()
+    around = set(runs)
+    if sum(n for s, n in item.items() if s in around) < MIN_SIMILARITY * total:  # no run can be similar enough
+        return 0, 0.0
+    best = (0.0, False, 0)
+    for start in starts:
+        while end < min(len(runs), start - low + size - SHINGLE_WORDS + 1):
+            both += inside[runs[end]] < item[runs[end]]
+            inside[runs[end]] += 1
+            end += 1
+        while begin < min(end, start - low):
+            inside[runs[begin]] -= 1
+            both -= inside[runs[begin]] < item[runs[begin]]
+            begin += 1
+        best = max(best, (both / (total + end - begin - both), start == likely, -start))
+    return max(0, -best[2]), best[0]
 
 
 def _words(texts: pa.Array) -> Words:
@@ -88,6 +109,22 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
 
 
+def core_places(n: int) -> tuple[int, list[int]]:
+    """Size and offsets of the cores of an item of n words.
+
+    An edit keeps MIN_SIMILARITY if the shingles it takes from the item and 0.8 of those it
+    adds are at most a fifth of the item's n - 4. Cutting a word off either end takes 1. Inside,
+    a cut or a moved part costs 7.2, and two words left out between two cores 9.2. There are
+    enough cores that touching them all costs more, so one at least stays unchanged.
+    """
+    if n < 3 * CORE_WORDS[0]:
+        cores = 1 if n < 2 * CORE_WORDS[0] else 2
+    else:
+        cores = next(m for m in count(3) if 10 + 46 * ((m - 2) // 2) + 36 * (m % 2) > n - 4)  # five times the cost
+    size = max(s for s in CORE_WORDS if s * cores <= n)
+    return size, [i * size + (n - cores * size) * (i + 1) // (cores + 1) for i in range(cores)]
+
+
 def build_index(items: list[tuple[int | None, str | None]]) -> Index:
     """Index benchmark items by the fingerprints of their cores."""
     words = _words(pa.array([t for _, t in items], pa.string()))
@@ -97,9 +134,9 @@ def build_index(items: list[tuple[int | None, str | None]]) -> Index:
         n = int(high - low)
         if n < SHINGLE_WORDS:
             continue
-        size = max(s for s in CORE_WORDS if s <= n)
+        size, places = core_places(n)
         prints = simhash_windows(bit_sums(words.hashes[low:high]), size)
-        for offset in [(n - size) // 2] if n < 2 * size else sorted({*range(0, n - size + 1, size), n - size}):
+        for offset in places:
             found.setdefault(size, []).append((prints[offset], len(ids), offset, words.hashes[low + offset:low + offset + size]))
         ids.append(item_id)
         sizes.append(n)
@@ -139,8 +176,7 @@ def near_cores(prints: np.ndarray, cores: Cores) -> tuple[np.ndarray, np.ndarray
 def in_place(hashes: np.ndarray, at: np.ndarray, core: np.ndarray, size: int, index: Index) -> tuple[np.ndarray, np.ndarray]:
     """Keep candidates with a quarter of the core's words at their places.
 
-    A window that is similar enough has at most two words changed, added or left out, so at
-    one of its alignments at least a third of the words stand in place.
+    A passage that is similar enough holds one of the item's cores unchanged, with all words in place.
     """
     cores, same = index.cores[size], np.zeros(len(at), np.int64)
     for i in range(size):
@@ -159,14 +195,15 @@ def find_items(words: Words, index: Index) -> dict[tuple[int, int], tuple[int, f
         whole = np.flatnonzero(rows[:len(rows) - size + 1] == rows[size - 1:])
         at, core = near_cores(simhash_windows(sums, size)[whole], cores)
         at, core = in_place(words.hashes, whole[at], core, size, index)
-        for row, item, start in zip(rows[at].tolist(), cores.items[core].tolist(), (at - cores.offsets[core]).tolist()):
+        for row, item, start, place in zip(rows[at].tolist(), cores.items[core].tolist(), (at - cores.offsets[core]).tolist(), at.tolist()):
             if (item, start) in tried:
                 continue
             tried.add((item, start))
-            low, high = max(start, int(words.first[row])), min(start + index.sizes[item], int(words.first[row + 1]))
-            alike = similarity(index.shingles[item], _shingles(words.hashes[low:high]))
+            low, n = int(words.first[row]), index.sizes[item]
+            starts = range(place - low + size - n, place - low + 1)
+            first, alike = best_place(index.shingles[item], n, words.hashes[low:words.first[row + 1]], starts, start - low)
             if alike >= MIN_SIMILARITY and alike > found.get((row, item), (0, 0.0))[1]:
-                found[row, item] = low - int(words.first[row]), alike
+                found[row, item] = first, alike
     return found
 
 

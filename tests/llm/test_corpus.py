@@ -8,7 +8,9 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,28 @@ def test_benchmark_passages_survive_an_edit(spark, docs, no_docs):
     assert decontamination.find_benchmark_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_every_similar_passage_is_found():
+    def shingles(words):
+        return Counter(zip(*(words[i:] for i in range(5))))
+
+    rng, items, texts, expected = random.Random(4), [], [], set()
+    for i in range(240):
+        item = rng.choices(WORDS, k=rng.randint(15, 180))
+        n, edited = len(item), list(item)
+        for _ in range(rng.randint(1, 3)):
+            at, run = rng.randrange(n), rng.randint(0, n // 12)
+            edited[at:at + run] = rng.choices(WORDS, k=rng.choice([0, run, run, 1]))
+        text = rng.choices(WORDS, k=rng.choice([0, 20])) + edited + rng.choices(WORDS, k=rng.choice([0, 20]))
+        wanted = shingles(item)
+        places = (shingles(text[max(0, s):s + n]) for s in range(-n // 4, len(text) - n // 2))
+        if max((wanted & p).total() / (wanted | p).total() for p in places) >= 0.8:
+            expected.add((i, i))
+        items.append((i, " ".join(item)))
+        texts.append(" ".join(text))
+    found = decontamination.find_items(decontamination._words(pa.array(texts)), decontamination.build_index(items))
+    assert len(expected) > 80 and set(found) == expected
+
+
 def test_private_data(docs, no_docs):
     got = by_id(private_data.find_private_data(docs))[9]
     assert got["spans"] == "email:5:12,phone:16:33,card:40:59,ip:66:74"
