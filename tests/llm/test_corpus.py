@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,17 @@ def test_fingerprints(docs, no_docs):
     assert fingerprints.fingerprint_documents(no_docs).count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(docs, no_docs):
+    filters = [np.zeros((w, 256, language.FILTERS), np.float32) for w in language.WIDTHS]
+    dense = np.zeros((language.FILTERS * len(filters), 3), np.float32)
+    unsure, sure = (language.Network(["a", "b", "c"], filters, dense, np.array([x, 0, 0], np.float32)) for x in (0, 3))
+    kept = lambda net: {r["doc_id"] for r in language.drop_unidentified(docs, net).collect()}
+    assert kept(unsure) == {6} and kept(sure) == {None, 1, 2, 3, 6, 7, 8, 9}
+    for table, rows in ((no_docs, 0), (docs, 9)):  # nothing to learn from
+        unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+        assert language.drop_unidentified(unlabelled, language.train_on(unlabelled)).count() == rows
+
+
 def test_models_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
