@@ -75,13 +75,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         low = high
 
 
-def split_words(texts: pa.Array, separators: np.ndarray) -> Words:
-    """Words of every text with A-Z lower-cased: the runs of bytes that are no separators."""
+def split_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) -> Words:
+    """Words of every text, A-Z lower-cased unless told not to: the runs of bytes that are no separators."""
     data, offsets = text_buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     inside = ~separators[data]
     apart = np.empty(len(data) + 1, bool)  # apart[i]: no word runs from byte i - 1 to byte i
     apart[1:-1] = ~(inside[1:] & inside[:-1])
