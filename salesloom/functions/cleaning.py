@@ -48,10 +48,14 @@ def trim_ws(col: Column | str) -> Column:
     return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
-def clean_label(col: Column | str) -> Column:
-    """A dimension label as stored: missing to null, outer white space removed, empty to null."""
-    t = trim_ws(present(col))
-    return F.when(t != "", t)
+def clean_label(col: Column | str, strip: bool = True) -> Column:
+    """A dimension label as stored: missing to null, outer white space removed, empty to null.
+
+    With ``strip=False`` a label that is not blank keeps its outer white space.
+    """
+    p = present(col)
+    t = trim_ws(p)
+    return F.when(t != "", t if strip else p)
 
 
 def clean_campaign(col: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from salesloom.model import EXTRACT_COLUMNS
 from salesloom.operators.quality import none_found
 from salesloom.operators.clean import clean_extract
+from salesloom.operators.dimensions import members_of
 from salesloom.operators.star import sales_star as star_of
 from salesloom.plans import load as L
 from salesloom.plans import replay as RP
@@ -109,19 +110,15 @@ def _requests(spark: SparkSession, tables_dir: str) -> list:
             for r in resolved.collect()]
 
 
-def _run(spark: SparkSession, tables_dir: str, requests: list, base_state, root: str | None,
-         stop_after: int | None = None):
+def _run(spark: SparkSession, tables_dir: str, requests: list | None, base_state, root: str | None,
+         stop_after: int | None = None, rules: L.LoadRules = L.STRICT):
+    """Apply load requests, or every sale date in order if there are none given."""
     raw, missing = extract(spark, tables_dir)
-    root = root or new_work_dir(spark, "warehouse")
-    staged_root = f"{root.rstrip('/')}/_extract"
-    fs_exists = L.staged_extract_exists(spark, staged_root)
-    if fs_exists:
-        source, counts, lines = L.read_staged_extract(spark, staged_root)
-    else:
-        source, counts, lines = L.stage_extract(spark, raw, staged_root)
-    run = RP.RequestRun(spark, f"{root.rstrip('/')}/wh", lines, counts, source, base_state,
-                        missing_columns=missing)
-    decisions = run.run(requests, stop_after)
+    root = (root or new_work_dir(spark, "warehouse")).rstrip("/")
+    source, counts, lines = L.stage_extract(spark, raw, f"{root}/_extract", rules)
+    run = RP.RequestRun(spark, f"{root}/wh", lines, counts, source, base_state,
+                        missing_columns=missing, rules=rules)
+    decisions = run.run(_date_requests(sorted(counts)) if requests is None else requests, stop_after)
     return run, decisions
 
 
@@ -167,15 +164,31 @@ def backfill_range(spark: SparkSession, tables_dir: str, from_date: str = "20250
 def full_history_load(spark: SparkSession, tables_dir: str,
                       warehouse_dir: str | None = None) -> DataFrame:
     """Build the warehouse from empty tables by loading every extract sale date in order."""
-    root = warehouse_dir or new_work_dir(spark, "warehouse")
-    raw, _ = extract(spark, tables_dir)
-    staged_root = f"{root.rstrip('/')}/_extract"
-    _, counts, _ = L.stage_extract(spark, raw, staged_root)
-    days = sorted(counts)
-    _, decisions = _run(spark, tables_dir, _date_requests(days), empty_state(spark), root)
+    _, decisions = _run(spark, tables_dir, None, empty_state(spark), warehouse_dir)
     return RP.decisions_frame(spark, decisions).select("run_date", "status", "raw_rows")
 
 
+def tolerant_history_star(spark: SparkSession, tables_dir: str,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """The star view over the whole extract, leaving out only the lines that cannot load.
+
+    Those lines stay under the warehouse folder with their reasons (``load.lines_set_aside``).
+    """
+    run, _ = _run(spark, tables_dir, None, empty_state(spark), warehouse_dir, rules=L.TOLERANT)
+    return star_of(run.state())
+
+
+def verbatim_label_load(spark: SparkSession, tables_dir: str,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Members of the seven lookup dimensions when labels are stored exactly as written."""
+    run, _ = _run(spark, tables_dir, None, empty_state(spark), warehouse_dir, rules=L.VERBATIM)
+    state = run.state()
+    campaigns = state["dim_campaign"].select(
+        F.lit("campaign").alias("dimension"), F.col("campaign_id").alias("member_id"),
+        F.col("campaign_name").alias("label"), F.col("channel_id").alias("parent_id"))
+    return members_of(state).withColumn("parent_id", F.lit(None).cast("bigint")).unionByName(campaigns)
+
+
 # --------------------------------------------------------------------------- one day in detail
 
 class DayJob:

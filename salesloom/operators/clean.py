@@ -14,8 +14,11 @@ from salesloom.model import (
 CLEAN_COLUMNS = ["src_file", "src_line", "landed_at"] + EXTRACT_COLUMNS + ["bad_columns"]
 
 
-def typed_column(name: str, raw: Column) -> tuple[Column, Column | None]:
-    """The cleaned value of one extract column, and its "unreadable" flag if it can have one."""
+def typed_column(name: str, raw: Column, strip: bool = True) -> tuple[Column, Column | None]:
+    """The cleaned value of one extract column, and its "unreadable" flag if it can have one.
+
+    ``strip`` removes outer white space from labels.
+    """
     if name in INT_COLUMNS:
         value, bad = C.clean_int(raw)
         return (value.cast("int") if name == "quantity" else value), bad
@@ -24,11 +27,11 @@ def typed_column(name: str, raw: Column) -> tuple[Column, Column | None]:
     if name == "discount_percent":
         return C.clean_percent(raw)
     if name in DATE_COLUMNS:
-        return C.clean_date(raw)
+        return C.clean_date(raw)[0], None
     if name == CAMPAIGN_COLUMN:
         return C.clean_campaign(raw), None
     if name in LABEL_COLUMNS:
-        return C.clean_label(raw), None
+        return C.clean_label(raw, strip), None
     return C.present(raw), None
 
 
@@ -47,16 +50,17 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def clean_extract(raw: DataFrame, keep_raw: list[str] | None = None) -> DataFrame:
+def clean_extract(raw: DataFrame, keep_raw: list[str] | None = None, strip: bool = True) -> DataFrame:
     """Type every extract line; ``bad_columns`` lists, sorted, the columns whose text is unreadable.
 
     A single projection: no shuffle, and it stays inside whole-stage code generation.
-    ``keep_raw`` names columns whose text is kept beside the typed value as ``raw_<name>``.
+    ``keep_raw`` names columns whose text is kept beside the typed value as ``raw_<name>``;
+    ``strip=False`` stores labels exactly as written.
     """
     raw = spread(raw)
     values, flags = [], []
     for name in EXTRACT_COLUMNS:
-        value, bad = typed_column(name, F.col(name))
+        value, bad = typed_column(name, F.col(name), strip)
         values.append(value.alias(name))
         if bad is not None:
             flags.append((name, bad))
@@ -66,6 +70,21 @@ def clean_extract(raw: DataFrame, keep_raw: list[str] | None = None) -> DataFram
                       bad_cols.alias("bad_columns"), *raws)
 
 
+def load_obstacles() -> Column:
+    """The reasons a cleaned line cannot load, in a fixed order; empty for a loadable line."""
+    required = ["item_id", "sale_id", "customer_id", "product_id", "quantity", "total_amount",
+                "channel", "channel_campaigns", "product_name", "category", "brand", "color",
+                "size"]
+    return F.concat(
+        F.array_compact(F.array(F.when(F.col("sale_date").isNull(), F.lit("sale_date")))),
+        F.transform("bad_columns", lambda c: F.concat(F.lit("cast:"), c)),
+        F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"missing:{c}"))
+                                  for c in required])),
+        F.array_compact(F.array(
+            F.when(F.col("quantity") <= 0, F.lit("range:quantity")),
+            F.when(F.col("total_amount") < 0, F.lit("range:total_amount")))))
+
+
 def file_order() -> Column:
     """The position of a line in landing order; copies of one line share it."""
     return F.struct(*[F.col(c) for c in FILE_ORDER])

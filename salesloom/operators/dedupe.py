@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.model import FILE_ORDER
+
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """One row per ``keys`` with ``values`` taken from the row that is first in ``order``.
@@ -23,6 +25,18 @@ def keep_last(df: DataFrame, keys: list[str], order: list[str], values: list[str
     return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
+def versions(df: DataFrame, keys: list[str], cols: list[str], latest: bool = False) -> DataFrame:
+    """The distinct ``cols`` tuples of every key.
+
+    With ``latest``, only the one whose first line comes last in file order: lines with
+    versions A, B, A give B. Both steps combine before their shuffle.
+    """
+    if not latest:
+        return df.select(*keys, *cols).distinct()
+    first = df.groupBy(*keys, *cols).agg(F.min(F.struct(*FILE_ORDER)).alias("_first_line"))
+    return keep_last(first, keys, ["_first_line"], cols)
+
+
 def count_versions(df: DataFrame, keys: list[str], version_cols: list[str],
                    name: str = "versions") -> DataFrame:
     """Number of distinct ``version_cols`` tuples per key; nulls compare equal."""

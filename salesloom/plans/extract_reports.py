@@ -12,6 +12,7 @@ from salesloom.model import (
     CUSTOMER_ATTRS, DATE_COLUMNS, EXTRACT_COLUMNS, FILE_ORDER, INT_COLUMNS, LOOKUP_DIMS,
     MISSING_TOKENS, MONEY_COLUMNS, PRICE_COLUMNS,
 )
+from salesloom.operators.clean import load_obstacles
 from salesloom.operators.dedupe import count_versions, keep_first, keep_last
 
 
@@ -218,19 +219,7 @@ def keep_first_lines(cleaned: DataFrame) -> DataFrame:
 
 def quarantine_reasons(cleaned: DataFrame) -> DataFrame:
     """Every line with the reasons it cannot load, in a fixed order; copies give one row."""
-    lines = distinct_lines(cleaned)
-    required = ["item_id", "sale_id", "customer_id", "product_id", "quantity", "total_amount",
-                "channel", "channel_campaigns", "product_name", "category", "brand", "color",
-                "size"]
-    reasons = F.concat(
-        F.array_compact(F.array(F.when(F.col("sale_date").isNull(), F.lit("sale_date")))),
-        F.transform("bad_columns", lambda c: F.concat(F.lit("cast:"), c)),
-        F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"missing:{c}"))
-                                  for c in required])),
-        F.array_compact(F.array(
-            F.when(F.col("quantity") <= 0, F.lit("range:quantity")),
-            F.when(F.col("total_amount") < 0, F.lit("range:total_amount")))))
-    return lines.select("*", reasons.alias("reasons"))
+    return distinct_lines(cleaned).select("*", load_obstacles().alias("reasons"))
 
 
 # --------------------------------------------------------------------------- drift and conflicts

@@ -12,22 +12,22 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.cleaning import clean_date
+from salesloom.functions.cleaning import clean_date, present
 from salesloom.model import (
     CUSTOMER_ATTRS, FILE_ORDER, LOOKUP_BY_DIMENSION, LOOKUP_DIMS, TABLE_ORDER,
 )
 from salesloom.operators import dimensions as D
-from salesloom.operators.clean import clean_extract
-from salesloom.operators.dedupe import keep_first
+from salesloom.operators.clean import clean_extract, load_obstacles
+from salesloom.operators.dedupe import keep_first, versions
 from salesloom.operators.merge import upsert
 from salesloom.operators.quality import VIOLATION_COLUMNS, VIOLATION_SCHEMA, check_state, none_found
-from salesloom.sources.warehouse import KEYED, State, Warehouse, conform
+from salesloom.sources.warehouse import KEYED, State, Warehouse, _fs, conform
 
 # Raw columns kept beside the cleaned ones, to report unreadable text as written.
 CAST_CHECKED = ["discount_percent", "customer_id", "product_id", "cost_price", "original_price",
@@ -35,6 +35,23 @@ CAST_CHECKED = ["discount_percent", "customer_id", "product_id", "cost_price", "
 EVERY_LINE = ["discount_percent", "customer_id", "product_id", "cost_price", "original_price"]
 SALE_FIRST_LINE = ["sale_id", "total_amount"]
 ITEM_FIRST_LINE = ["item_id", "sale_id", "product_id", "quantity"]
+PRODUCT_COLS = ["product_name", "category", "brand", "color", "size", "cost_price",
+                "original_price"]
+
+
+@dataclass(frozen=True)
+class LoadRules:
+    """What a load does with lines that a strict load rejects together with their whole day."""
+
+    set_aside: bool = False  # leave out lines that cannot load, and keep them with their reasons
+    latest_version: bool = False  # of a day's versions of a customer or product, load the latest
+    missing_label: str | None = None  # stands in for a missing channel or campaign
+    strip_labels: bool = True  # remove outer white space from labels
+
+
+STRICT = LoadRules()
+TOLERANT = LoadRules(set_aside=True, latest_version=True, missing_label="nan")
+VERBATIM = replace(TOLERANT, strip_labels=False)
 
 _YYYYMMDD = re.compile(r"^\d{8}$")
 
@@ -46,9 +63,19 @@ def parse_run_date(text: str) -> dt.date:
     return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
 
 
-def clean_with_raw(raw: DataFrame) -> DataFrame:
-    """Cleaned lines plus ``raw_<column>`` copies of the numeric text the cast check reports."""
-    return clean_extract(raw, keep_raw=CAST_CHECKED)
+def clean_with_raw(raw: DataFrame, rules: LoadRules = STRICT) -> DataFrame:
+    """Cleaned lines plus ``raw_<column>`` copies of the numeric text the cast check reports.
+
+    Where lines are set aside, ``reasons`` says why; it is empty for a loadable line.
+    """
+    lines = clean_extract(raw, keep_raw=CAST_CHECKED + ["channel"], strip=rules.strip_labels)
+    if rules.missing_label is not None:
+        stand_in = F.lit(rules.missing_label)
+        lines = lines.withColumns({
+            "channel": F.when(present("raw_channel").isNull(), stand_in).otherwise(F.col("channel")),
+            "channel_campaigns": F.coalesce("channel_campaigns", stand_in)})
+    lines = lines.drop("raw_channel")
+    return lines.withColumn("reasons", load_obstacles()) if rules.set_aside else lines
 
 
 def day_filter(raw: DataFrame, run_date: dt.date) -> DataFrame:
@@ -64,19 +91,17 @@ def day_filter(raw: DataFrame, run_date: dt.date) -> DataFrame:
 
 # --------------------------------------------------------------------------- entities
 
-def customer_versions(lines: DataFrame, countries: DataFrame) -> DataFrame:
+def customer_versions(lines: DataFrame, countries: DataFrame, latest: bool = False) -> DataFrame:
     """Distinct typed customer tuples of lines with a customer id; country label to id."""
-    v = (lines.where(F.col("customer_id").isNotNull())
-         .select("customer_id", *CUSTOMER_ATTRS, "country").distinct())
+    v = versions(lines.where(F.col("customer_id").isNotNull()), ["customer_id"],
+                 CUSTOMER_ATTRS + ["country"], latest)
     dim = countries.select(F.col("country_name").alias("country"), "country_id")
     return conform(v.join(dim, "country", "left"), "dim_customer")
 
 
-def product_versions(lines: DataFrame, dims: dict) -> DataFrame:
+def product_versions(lines: DataFrame, dims: dict, latest: bool = False) -> DataFrame:
     """Distinct typed product tuples of lines with a product id; labels to ids."""
-    v = (lines.where(F.col("product_id").isNotNull())
-         .select("product_id", "product_name", "category", "brand", "color", "size",
-                 "cost_price", "original_price").distinct())
+    v = versions(lines.where(F.col("product_id").isNotNull()), ["product_id"], PRODUCT_COLS, latest)
     for name in ["category", "brand", "color", "size"]:
         d = LOOKUP_BY_DIMENSION[name]
         v = v.join(dims[d.table].select(F.col(d.label_col).alias(name), d.id_col), name, "left")
@@ -109,7 +134,8 @@ def item_records(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- the plan
 
-def derive_day(state: State, lines: DataFrame, run_date: dt.date) -> dict[str, DataFrame]:
+def derive_day(state: State, lines: DataFrame, run_date: dt.date,
+               latest: bool = False) -> dict[str, DataFrame]:
     """The small frames a load derives from the day's lines and the current lookups."""
     members = D.members_of(state)
     added = D.new_members(members, D.line_labels(lines))
@@ -123,8 +149,8 @@ def derive_day(state: State, lines: DataFrame, run_date: dt.date) -> dict[str, D
         "added_members": added,
         "added_campaigns": added_campaigns,
         "campaign_map": key_map,
-        "customers": customer_versions(lines, dims["dim_country"]),
-        "products": product_versions(lines, dims),
+        "customers": customer_versions(lines, dims["dim_country"], latest),
+        "products": product_versions(lines, dims, latest),
         "sale_first": campaign_lookup(sale_first_lines(lines), key_map),
         "items": item_records(lines),
     }
@@ -184,12 +210,14 @@ class DayPlan:
 
 
 def plan_day(state: State, lines: DataFrame, run_date: dt.date,
-             missing_columns: list[str] | None = None, stage=None) -> DayPlan:
+             missing_columns: list[str] | None = None, stage=None,
+             latest: bool = False) -> DayPlan:
     """Everything a load of ``lines`` (the day's cleaned lines) derives, as lazy frames.
 
     ``stage`` (for example a ``Stager``) materializes the derived day frames first.
+    ``latest`` settles several versions of one customer or product (see ``LoadRules``).
     """
-    frames = derive_day(state, lines, run_date)
+    frames = derive_day(state, lines, run_date, latest)
     if stage is not None:
         frames = stage(frames)
     added = frames["added_members"]
@@ -301,8 +329,9 @@ class LoadRunner:
 
     def __init__(self, spark: SparkSession, root: str, day_source, base: State, *,
                  day_counts: dict | None = None, missing_columns: list[str] | None = None,
-                 staged_source: bool = False):
+                 staged_source: bool = False, rules: LoadRules = STRICT):
         self.spark = spark
+        self.rules = rules
         self.wh = Warehouse(spark, root)
         self.stage = Stager(spark, f"{root.rstrip('/')}/_stage")
         self.day_source = day_source  # run_date -> cleaned day lines (with raw copies)
@@ -313,7 +342,6 @@ class LoadRunner:
         self.published = self.wh.latest()
         if self.published is None:
             self.published = self.wh.publish(0, {t: None for t in TABLE_ORDER}, [])
-        self.clean = None  # whether the published state passes every rule
 
     @property
     def outcomes(self) -> list[Outcome]:
@@ -322,14 +350,19 @@ class LoadRunner:
     def state(self) -> State:
         return self.wh.read(self.published, self.base)
 
-    def record(self, outcome: Outcome, locations: dict | None = None) -> Outcome:
-        version = self.published.version + 1
-        locs = dict(self.published.locations)
-        if locations:
-            locs.update(locations)
-        self.published = self.wh.publish(version, locs,
-                                         self.published.outcomes + [outcome.as_record()])
-        return outcome
+    def publish(self, outcomes: list[Outcome], locations: dict | None = None,
+                valid: bool | None = None) -> None:
+        """Publish the next version: new outcomes, tables that moved, and whether all rules hold."""
+        now = self.published
+        self.published = self.wh.publish(
+            now.version + 1, now.locations | (locations or {}),
+            now.outcomes + [o.as_record() for o in outcomes], now.valid if valid is None else valid)
+
+    def valid(self) -> bool:
+        """Whether the published state passes every rule, checked once and then remembered."""
+        if self.published.valid is None:
+            self.publish([], valid=none_found(check_state(self.state())))
+        return self.published.valid
 
     def load_day(self, run_date: dt.date, request_id: int | None = None) -> Outcome:
         """One daily load on the published state, published all or nothing."""
@@ -345,10 +378,11 @@ class LoadRunner:
         self.stage.rows = raw_rows
         if raw_rows == 0:
             return self.record(Outcome(run_date, NO_DATA, 0, request_id))
-        plan = plan_day(state, lines, run_date, self.missing_columns, self.stage)
+        plan = plan_day(state, lines, run_date, self.missing_columns, self.stage,
+                        self.rules.latest_version)
         # Until a state is known to pass every rule, the whole next state is checked;
         # after that, only the rows the load writes (exact for a passing state).
-        if not none_found(plan.violations(focused=bool(self.clean))):
+        if not none_found(plan.violations(focused=bool(self.published.valid))):
             return self.record(Outcome(run_date, REJECTED, raw_rows, request_id))
         version = self.published.version + 1
         changed = changed_tables(plan)
@@ -356,8 +390,12 @@ class LoadRunner:
             version, self.published.locations, self.base,
             {t: plan.next_state[t] for t in changed if t not in KEYED},
             {t: plan.batch[t] for t in changed if t in KEYED})
-        self.clean = True  # an accepted state has no violations
-        return self.record(Outcome(run_date, OK, raw_rows, request_id), locations)
+        # An accepted state has no violations.
+        return self.record(Outcome(run_date, OK, raw_rows, request_id), locations, True)
+
+    def record(self, outcome: Outcome, *published) -> Outcome:
+        self.publish([outcome], *published)
+        return outcome
 
 
 def changed_tables(plan: DayPlan) -> list[str]:
@@ -379,27 +417,37 @@ def changed_tables(plan: DayPlan) -> list[str]:
     return out
 
 
-def stage_extract(spark: SparkSession, raw: DataFrame, path: str):
+def stage_extract(spark: SparkSession, raw: DataFrame, root: str, rules: LoadRules = STRICT):
     """Clean the whole extract once into a folder partitioned by sale date.
 
     Returns (day source, raw line count per date, all staged lines). Every daily load
     then reads only its own partition, and days without lines are known without a job.
+    Each attempt writes to a folder of its own under ``root``; a finished one is used
+    again, so a run stopped while staging can start anew.
     """
-    cleaned = clean_with_raw(raw).where(F.col("sale_date").isNotNull())
-    cleaned.write.partitionBy("sale_date").parquet(path)
-    return read_staged_extract(spark, path)
-
-
-_STAGED_SCHEMA_FILE = None
+    lines = clean_with_raw(raw, rules)
+    loadable = F.size("reasons") == 0 if rules.set_aside else F.lit(True)
+    lines = lines.withColumn("loadable", loadable & F.col("sale_date").isNotNull())
+    path = finished_attempt(spark, root)
+    if path is None:
+        path = f"{root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        kept = lines if rules.set_aside else lines.where("loadable")
+        # A few files for each date, however many tasks cleaned its lines.
+        kept.hint("rebalance", "loadable", "sale_date").write.partitionBy("loadable", "sale_date").parquet(path)
+    staged = spark.read.schema(lines.schema).parquet(path).where("loadable").drop("loadable")
+    counts = {r["sale_date"]: r["count"] for r in staged.groupBy("sale_date").count().collect()}
+    return (lambda d: staged.where(F.col("sale_date") == F.lit(d))), counts, staged
 
 
-def staged_extract_exists(spark: SparkSession, path: str) -> bool:
-    from salesloom.sources.warehouse import _fs
-    fs, p, jvm = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(p))
+def finished_attempt(spark: SparkSession, root: str) -> str | None:
+    """The folder under ``root`` that a write job completed, if any."""
+    fs, p, jvm = _fs(spark, root)
+    done = [st.getPath() for st in (fs.listStatus(p) if fs.exists(p) else [])
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return min((str(d) for d in done), default=None)
 
 
-def read_staged_extract(spark: SparkSession, path: str):
-    staged = spark.read.parquet(path)
-    counts = {r["sale_date"]: r["count"] for r in staged.groupBy("sale_date").count().collect()}
-    return (lambda d: staged.where(F.col("sale_date") == F.lit(d))), counts, staged
+def lines_set_aside(spark: SparkSession, root: str) -> DataFrame:
+    """The lines a tolerant load left out, with ``reasons``; ``root`` as given to ``stage_extract``."""
+    staged = spark.read.parquet(finished_attempt(spark, root))
+    return staged.where("NOT loadable").drop("loadable")

@@ -82,6 +82,7 @@ class Published:
     version: int
     locations: dict  # table -> None (base table), a folder, or {"ranges": {range: folder}}
     outcomes: list[dict] = field(default_factory=list)
+    valid: bool | None = None  # whether the state passes every rule; None: never checked
 
 
 class Warehouse:
@@ -119,7 +120,7 @@ class Warehouse:
         finally:
             stream.close()
         doc = json.loads("\n".join(lines))
-        return Published(doc["version"], doc["locations"], doc.get("outcomes", []))
+        return Published(doc["version"], doc["locations"], doc.get("outcomes", []), doc.get("valid"))
 
     def read(self, published: Published, base: State) -> State:
         """The tables of a version; a location of None names the table of ``base``."""
@@ -186,10 +187,11 @@ class Warehouse:
         return out
 
     # writing --------------------------------------------------------------
-    def publish(self, version: int, locations: dict, outcomes: list[dict]) -> Published:
+    def publish(self, version: int, locations: dict, outcomes: list[dict],
+                valid: bool | None = None) -> Published:
         """Make a version visible by renaming its complete manifest into place."""
         doc = {"version": version, "locations": {t: locations[t] for t in TABLE_ORDER},
-               "outcomes": outcomes}
+               "outcomes": outcomes, "valid": valid}
         fs, tmp, jvm = _fs(self.spark, f"{self.root}/_tmp-manifest-{version:08d}.json")
         out = fs.create(tmp, True)
         try:
@@ -199,4 +201,4 @@ class Warehouse:
         final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest-{version:08d}.json")
         if fs.exists(final) or not fs.rename(tmp, final):
             raise RuntimeError(f"version {version} of {self.root} is already published")
-        return Published(version, doc["locations"], outcomes)
+        return Published(version, doc["locations"], outcomes, valid)
