@@ -85,6 +85,13 @@ def load_obstacles() -> Column:
             F.when(F.col("total_amount") < 0, F.lit("range:total_amount")))))
 
 
+def rule_obstacles() -> Column:
+    """Further reasons, for loads that check no state afterwards: values that a table's rules refuse."""
+    return F.array_compact(F.array(
+        F.when(~C.campaign_usable("channel_campaigns"), F.lit("missing:channel_campaigns")),
+        *[F.when(F.col(c) < 0, F.lit(f"range:{c}")) for c in PRICE_COLUMNS]))
+
+
 def file_order() -> Column:
     """The position of a line in landing order; copies of one line share it."""
     return F.struct(*[F.col(c) for c in FILE_ORDER])

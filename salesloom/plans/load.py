@@ -23,7 +23,7 @@ from salesloom.model import (
     CUSTOMER_ATTRS, FILE_ORDER, LOOKUP_BY_DIMENSION, LOOKUP_DIMS, TABLE_ORDER,
 )
 from salesloom.operators import dimensions as D
-from salesloom.operators.clean import clean_extract, load_obstacles
+from salesloom.operators.clean import clean_extract, load_obstacles, rule_obstacles
 from salesloom.operators.dedupe import keep_first, versions
 from salesloom.operators.merge import upsert
 from salesloom.operators.quality import VIOLATION_COLUMNS, VIOLATION_SCHEMA, check_state, none_found
@@ -47,11 +47,13 @@ class LoadRules:
     latest_version: bool = False  # of a day's versions of a customer or product, load the latest
     missing_label: str | None = None  # stands in for a missing channel or campaign
     strip_labels: bool = True  # remove outer white space from labels
+    row_rules: bool = False  # also set aside lines whose values a table's rules refuse
 
 
 STRICT = LoadRules()
 TOLERANT = LoadRules(set_aside=True, latest_version=True, missing_label="nan")
 VERBATIM = replace(TOLERANT, strip_labels=False)
+CONTINUOUS = replace(TOLERANT, row_rules=True)
 
 _YYYYMMDD = re.compile(r"^\d{8}$")
 
@@ -75,7 +77,10 @@ def clean_with_raw(raw: DataFrame, rules: LoadRules = STRICT) -> DataFrame:
             "channel": F.when(present("raw_channel").isNull(), stand_in).otherwise(F.col("channel")),
             "channel_campaigns": F.coalesce("channel_campaigns", stand_in)})
     lines = lines.drop("raw_channel")
-    return lines.withColumn("reasons", load_obstacles()) if rules.set_aside else lines
+    if not rules.set_aside:
+        return lines
+    reasons = F.concat(load_obstacles(), rule_obstacles()) if rules.row_rules else load_obstacles()
+    return lines.withColumn("reasons", reasons)
 
 
 def day_filter(raw: DataFrame, run_date: dt.date) -> DataFrame:

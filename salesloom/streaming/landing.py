@@ -173,46 +173,64 @@ def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str | None
         "src_file", "src_line", "sale_date", "landed_at", "lag_days", "sale_id")
 
 
-def stream_extract_load(spark: SparkSession, landing_dir: str, base_state: dict,
-                        work_dir: str | None = None) -> DataFrame:
-    """Load the warehouse continuously: each micro-batch loads its own lines, one load per
-    sale date it holds (ascending), onto the state the previous micro-batch published.
+def settle_addresses(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """``batch`` (customer rows to write) without e-mails that another customer holds.
 
-    A micro-batch's loads are replayed set-based and recorded under request ids derived
-    from the batch id, so a micro-batch delivered again after a failure is not applied
-    twice. Returns the outcome of every (micro-batch, sale date) load.
+    An address stays with the customer who has it. Of several new claims, the smallest
+    customer id gets it. The others are written without an e-mail.
     """
-    from salesloom.plans.load import read_staged_extract, stage_extract
-    from salesloom.plans.replay import Request, RequestRun
-    work = _work(spark, work_dir, "stream-load")
-    per_batch = 100000  # request ids: batch_id * per_batch + position of the date
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{work}/batches/batch={batch_id}"
-        if staged_ok(spark, path):
-            source, counts, lines = read_staged_extract(spark, path)
-        else:
-            source, counts, lines = stage_extract(spark, batch, path)
-        run = RequestRun(spark, f"{work}/warehouse", lines, counts, source, base_state)
-        days = sorted(counts)
-        run.run_new([Request(batch_id * per_batch + k, d) for k, d in enumerate(days)])
-
-    raw = landing_stream(spark, landing_dir, files_per_batch=1)
-    q = (raw.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-         .foreachBatch(load_batch).trigger(availableNow=True).start())
-    run_to_end(q)
+    claims = batch.where("email IS NOT NULL").select("email", "customer_id")
+    held = customers.where("email IS NOT NULL").select("email", "customer_id")
+    kept = held.join(batch.select("customer_id"), "customer_id", "left_anti").unionByName(
+        held.join(claims, ["email", "customer_id"], "left_semi")).join(claims.select("email"), "email", "left_semi")
+    owners = (claims.withColumn("new", F.lit(1)).unionByName(kept.withColumn("new", F.lit(0)))
+              .groupBy("email").agg(F.min(F.struct("new", "customer_id"))["customer_id"].alias("owner")))
+    return batch.join(owners, "email", "left").withColumn(
+        "email", F.when(F.col("owner") == F.col("customer_id"), F.col("email"))).select(*batch.columns)
+
+
+def load_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_state: dict, work: str) -> None:
+    """Merge newly landed lines into the warehouse under ``work`` and publish it once.
+
+    Lines that cannot load are set aside with their reasons. Every customer, product, sale and
+    item takes its latest version. A micro-batch that is already published changes nothing.
+    """
+    from salesloom.model import TABLE_ORDER
+    from salesloom.plans import load as L
+    from salesloom.plans.replay import Decision, Replay
     from salesloom.sources.warehouse import Warehouse
-    published = Warehouse(spark, f"{work}/warehouse").latest()
-    rows = [((o["request_id"] or 0) // per_batch, o["run_date"], o["status"], o["raw_rows"])
-            for o in (published.outcomes if published else [])]
-    return spark.createDataFrame(
-        rows, "batch_id long, run_date string, status string, raw_rows long").select(
-        "batch_id", F.col("run_date").cast("date").alias("run_date"), "status", "raw_rows")
+    wh = Warehouse(spark, f"{work}/warehouse")
+    now = wh.latest() or wh.publish(0, {t: None for t in TABLE_ORDER}, [])
+    if any(o["batch_id"] == batch_id for o in now.outcomes):
+        return
+    landed = f"{work}/landed/{batch_id}"
+    _, counts, lines = L.stage_extract(spark, batch, landed, L.CONTINUOUS)
+    locations = dict(now.locations)
+    if counts:
+        state = wh.read(now, base_state)
+        loads = [Decision(None, day, L.OK, rows) for day, rows in sorted(counts.items())]
+        after, batches = Replay(spark, lines, counts, rules=L.CONTINUOUS).final_state(state, loads)
+        batches["dim_customer"] = settle_addresses(batches["dim_customer"], state["dim_customer"])
+        locations |= wh.write_state(now.version + 1, now.locations, base_state,
+                                    {t: after[t] for t in TABLE_ORDER if t not in batches}, batches)
+    wh.publish(now.version + 1, locations, now.outcomes + [{
+        "batch_id": batch_id, "loaded_lines": sum(counts.values()),
+        "set_aside_lines": L.lines_set_aside(spark, landed).count()}])
+
 
+def stream_extract_load(spark: SparkSession, landing_dir: str, base_state: dict,
+                        work_dir: str | None = None, files_per_batch: int = 8) -> DataFrame:
+    """Load the warehouse continuously: one merge and one published state per micro-batch.
 
-def staged_ok(spark: SparkSession, path: str) -> bool:
-    from salesloom.plans.load import staged_extract_exists
-    return staged_extract_exists(spark, path)
+    Returns each micro-batch's loaded lines and lines set aside.
+    """
+    from salesloom.sources.warehouse import Warehouse
+    work = _work(spark, work_dir, "stream-load")
+    run_to_end(_start(landing_stream(spark, landing_dir, files_per_batch), work,
+                      lambda batch, batch_id: load_micro_batch(spark, batch, batch_id, base_state, work), "append"))
+    published = Warehouse(spark, f"{work}/warehouse").latest()
+    rows = [(o["batch_id"], o["loaded_lines"], o["set_aside_lines"]) for o in (published.outcomes if published else [])]
+    return spark.createDataFrame(rows, "batch_id long, loaded_lines long, set_aside_lines long")
 
 
 # --------------------------------------------------------------------------- reference SQL
