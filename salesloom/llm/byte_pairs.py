@@ -1,28 +1,29 @@
-"""Byte-level BPE with Spark's higher-order functions.
-
-Texts are split into words by a pattern. A word's bytes are folded by merging the neighbours
-of lowest rank until no merge is left. The words that the corpus repeats most are folded once
-and sent to all tasks as a literal, beside the vocabulary's own whole words; a rarer word is
-folded where it stands. So no text and no word leaves its task, and only distinct words are
-shuffled, to count them. Lookups are literal arrays of small buckets, addressed by a hash,
-as one map would be searched from end to end.
+"""Byte-level BPE: texts to token ids and back.
+
+Spark splits texts into words by a pattern. Each distinct word of a batch is folded once: its
+bytes are merged, always the leftmost neighbours of lowest rank, until no two have a joint
+piece. The words' ids are then put in the places where the words stand. Decoding looks up the
+binary piece of every id and joins them. No text and no word leaves its task.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+from heapq import heapify, heappop, heappush
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A prime, so that keys made of two ids spread evenly.
-BUCKETS = 65_537
-#: So many repeated words are encoded ahead (about 60 bytes each in every task); others give the same ids in place.
-REPEATED_WORDS = 100_000
+#: Rows worked on at once, and words remembered between them (about 150 bytes each); both only bound memory.
+ROWS, REMEMBERED_WORDS = 512, 500_000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -31,110 +32,84 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _let(value: Column, body) -> Column:
-    """body(value), with the value computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _literal(value: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
+def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word.
 
-def encoding_tables(ranks: dict[bytes, int], known: dict[str, list[int]]) -> Column:
-    """All lookups as one literal: joint ranks of neighbours, ranks of single bytes, ids of known words."""
-    size = max(ranks.values()) + 1
-    pairs, joint = [[] for _ in range(BUCKETS)], [[] for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                key = left * size + right
-                pairs[key % BUCKETS].append(key)
-                joint[key % BUCKETS].append(rank)
-    words: list[dict[str, list[int]]] = [{} for _ in range(BUCKETS)]
-    for word, ids in known.items():
-        words[zlib.crc32(word.encode()) % BUCKETS][word] = ids
-    return F.struct(
-        F.lit(size).cast("long").alias("size"), _literal(pairs, "array<array<bigint>>").alias("pairs"), _literal(joint, "array<array<int>>").alias("joint"),
-        _literal([ranks[bytes([b])] for b in range(256)], "array<int>").alias("bytes"), _literal(words, "array<map<string,array<int>>>").alias("words"))
-
-
-def _joint_rank(tables: Column, left: Column, right: Column) -> Column:
-    """The rank of two neighbours' joint piece; null if there is none."""
-    return _let(left * tables["size"] + right, lambda key: F.get(
-        F.get(tables["joint"], key % BUCKETS), F.array_position(F.get(tables["pairs"], key % BUCKETS), key) - 1))
-
-
-def fold_word(tables: Column, word: Column) -> Column:
-    """Merge the leftmost neighbours of lowest rank, again and again.
-
-    The state holds the parts and, beside them, each neighbouring pair's rank, so a merge
-    looks up two pairs only.
+    A heap holds the neighbours that have a joint piece, so a word of n bytes takes n log n steps.
     """
-    nothing = F.array().cast("array<int>")
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-
-        def apply(at: Column) -> Column:
-            joint, end = F.get(pairs, at - 1), F.size(parts)
-            before = F.when(at > 1, F.array(_joint_rank(tables, F.get(parts, at - 2), joint))).otherwise(nothing)
-            after = F.when(at < end - 1, F.array(_joint_rank(tables, joint, F.get(parts, at + 1)))).otherwise(nothing)
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joint), F.slice(parts, at + 2, end)).alias("parts"),
-                F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(pairs, at + 2, end)).alias("pairs"))
-
-        return F.when(F.array_min(pairs).isNull(), state).otherwise(_let(F.array_position(pairs, F.array_min(pairs)).cast("int"), apply))
-
-    letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    parts = F.transform(letters, lambda letter: F.get(tables["bytes"], F.ascii(letter)))
-    start = _let(parts, lambda parts: F.struct(parts.alias("parts"), F.transform(
-        F.slice(parts, F.lit(2), F.size(parts)), lambda right, i: _joint_rank(tables, F.get(parts, i), right)).alias("pairs")))
-    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: state["parts"])
-
-
-def encode_word(tables: Column, word: Column) -> Column:
-    """Token ids of one word: looked up if known, else folded."""
-    bucket = F.get(tables["words"], (F.crc32(word.cast("binary")) % BUCKETS).cast("int"))
-    return F.coalesce(F.try_element_at(bucket, word), fold_word(tables, word))
-
-
-def whole_words(ranks: dict[bytes, int]) -> dict[str, list[int]]:
-    """The pieces that are text by themselves: as words they are one token, whatever their merges."""
-    found = {}
-    for piece, rank in ranks.items():
-        try:
-            found[piece.decode()] = [rank]
-        except UnicodeDecodeError:  # part of a character
-            continue
-    return found
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # by a part's start; its end is 0 once merged away
+    heap = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(heap)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = ends[start]
+        if not 0 < middle < end or ends[middle] != end:
+            continue  # one of the two has been merged with another part since
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+        for low, high in ((before[start], end), (start, ends[end] if end < size else 0)):
+            rank = ranks.get(word[low:high]) if low >= 0 and high else None
+            if rank is not None:
+                heappush(heap, (rank, low, high))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(low, ROWS) for batch in batches for low in range(0, len(batch), ROWS))
+
+
+def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    known: dict[str, list[int]] = {}
+    for batch in _slices(batches):
+        words = batch.column("words")
+        places = words.flatten().dictionary_encode()
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        found = []
+        for word in places.dictionary.to_pylist():
+            if word not in known:
+                known[word] = fold_word(word.encode(), ranks)
+            found.append(known[word])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        at = places.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        # A word's ids follow each other, from where they stand in `ids` to where the word stands in its text.
+        shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
+        flat = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, sizes[at])]
+        offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))], ["doc_id", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        ids = batch.column("ids")
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        parts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(ids.flatten()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pc.binary_join(parts, b"")], ["doc_id", "ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and `ids`, the token ids of each whole text.
 
     docs has doc_id and text; other columns are ignored and repeated rows kept. A null or
-    empty text has no ids.
+    empty text has no ids, an empty table gives no rows. Very long words take little more time
+    for each byte than short ones.
     """
-    spark = docs.sparkSession
-    known = whole_words(ranks)
-    rows = docs.select(F.col("doc_id").cast("long"), F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("words"))
-    counts = rows.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    repeated = [(word,) for word, _ in counts.orderBy(F.desc("count"), "word").limit(REPEATED_WORDS).collect() if word not in known]
-    tables = encoding_tables(ranks, {})
-    folded = spark.createDataFrame(repeated, "word string").select("word", _let(tables, lambda t: fold_word(t, F.col("word"))).alias("ids"))
-    known |= {word: ids for word, ids in folded.collect()}
-    tables = encoding_tables(ranks, known)
-    return rows.select("doc_id", _let(tables, lambda t: F.flatten(F.transform("words", lambda word: encode_word(t, word)))).alias("ids"))
-
-
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for: their pieces one after another."""
-    pieces = [""] * (max(ranks.values()) + 1)
+    words = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
+    return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(partial(_encode, ranks=ranks), "doc_id long, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, ids and `decoded`, the bytes that each row's ids stand for; no ids give no bytes."""
+    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece.hex()
-    known = F.split(F.lit(",".join(pieces)), ",")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(known, i)), ""))
+        pieces[rank] = piece
+    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, pieces=pa.array(pieces, pa.binary())), "doc_id long, ids array<int>, decoded binary")
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -145,6 +120,6 @@ def rank_file(folder: str | None = None) -> str:
 def tokenized_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode all documents: token counts and digests of ids and decoded bytes."""
     ranks = read_ranks(vocabulary or rank_file())
-    encoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.transform("ids", lambda i: i.cast("string")), " ").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    decoded = decode_ids(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -188,3 +188,18 @@ def test_byte_pairs_equal_the_library(docs):
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
     got = byte_pairs.encode_texts(docs, byte_pairs.read_ranks(file)).collect()
     assert sorted((r["doc_id"] or 0, r["ids"]) for r in got) == sorted((r["doc_id"] or 0, library.encode_ordinary(r["text"] or "")) for r in docs.collect())
+
+
+def test_byte_pairs_round_trip_and_long_words(spark, no_docs):
+    import tiktoken
+    ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(["ab", "the", "aaaa", "é", "\U0001F600", " ", "\n", "'s", "12", "zq", "\x00", "#"], k=rng.randint(0, 60))) for _ in range(700)]
+    texts += [None, "", "a" * 100_000, "".join(rng.choices("abcdefgh", k=100_000))]
+    frame = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    for r in byte_pairs.decode_ids(byte_pairs.encode_texts(frame, ranks), ranks).collect():
+        text = texts[r["doc_id"]] or ""
+        assert bytes(r["decoded"]) == text.encode()
+        assert len(text) > 50_000 or r["ids"] == library.encode_ordinary(text)
+    assert byte_pairs.decode_ids(byte_pairs.encode_texts(no_docs, ranks), ranks).count() == 0
