@@ -29,8 +29,10 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and token ids of every document."""
-    return byte_pairs.encode_texts(docs, byte_pairs.read_ranks(byte_pairs.rank_file()))
+    """doc_id, token ids and the text that they give back, of every document."""
+    ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", decoded["decoded"].cast("string").alias("text"))
 
 
 STAGES = [
