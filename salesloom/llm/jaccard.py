@@ -1,21 +1,21 @@
 """Documents linked by the Jaccard similarity of their word n-grams, exactly.
 
-All n-grams share one global order: frequent ones last, else by hash. Two sets that are
-similar enough have an n-gram in common among the first few of either, so only those are
-indexed. The order is cut into fragments; for each candidate pair the overlap is counted
-in every fragment separately and summed per pair. Before that, a pair is dropped if its
-parity sketches differ in more bits than similar sets can have n-grams of their own.
-
-Equal sets are joined once. Within a group that shares an n-gram, each set is first compared
-with a few pivots; sets that end in one component need no comparison with each other, and
-only pairs across components are compared after that. So a large group of near copies
-costs a few comparisons for each member, and no link between components is lost.
+All n-grams share one global order, that of their hashes. The order is cut into fragments,
+one more than similar sets of a given size can have n-grams of their own. So two sets that are
+similar enough agree in a whole fragment, and only sets that do are compared. For each such
+pair the overlap is counted in fragments separately and summed. Before that, a pair is dropped
+if its parity sketches differ in more bits than similar sets can have n-grams of their own.
+
+Equal sets are joined once. Within a group that shares a fragment, each set is first compared
+with a pivot; sets that end in one component need no comparison with each other, and only pairs
+across components are compared after that. So a large group of near copies costs a few
+comparisons for each member, and no link between components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,10 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.words import WHITE_SPACE, mix, shingles, slices, split_words
 from salesloom.operators.components import connected_components
-from salesloom.sources.tables import work_root
+from salesloom.sources.tables import new_work_dir, work_root
 
 FRAGMENTS = 8
-#: N-grams found in this many texts of one slice are frequent; so many at most are kept apart.
-FREQUENT_TEXTS = 3
-FREQUENT_NGRAMS = 100_000
-#: Rounds of pivots go on while more pairs than this for each indexed n-gram are left, PIVOT_ROUNDS at most.
+#: Rounds of pivots go on while more pairs than this for each shared fragment are left, PIVOT_ROUNDS at most.
 PAIRS_LEFT = 20
 PIVOT_ROUNDS = 6
 #: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
@@ -58,27 +55,47 @@ def _sketch(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b)):
-        ngrams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *_sets(batch, words)]), return_counts=True)
-        kept = counts >= FREQUENT_TEXTS
-        yield pa.RecordBatch.from_arrays([pa.array(ngrams[kept].view(np.int64)), pa.array(counts[kept])], ["ngram", "texts"])
+@lru_cache
+def _size_classes(percent: int) -> np.ndarray:
+    """Where size classes start. Sets that can be similar enough are in one class or in neighbouring ones."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(starts[-1] * 100 // percent + 1)
+    return np.array(starts)
+
 
+def signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two sets have one in common if they are similar enough but not equal.
 
-def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ends = np.append(frequent, np.uint64(0))  # hash 0 past the end: its n-gram only comes late
+    For its own size class and the next, a set gives a hash of every fragment that holds
+    n-grams. Similar sets differ in at most `apart` n-grams and so in as many fragments. Where a
+    set fills no more fragments than that, both may differ in all; so it also gives its first
+    n-grams, one of which they then share.
+    """
+    starts, n, found = _size_classes(percent), len(ngrams), [np.zeros(0, np.uint64)]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(ngrams + np.uint64(1)))])
+    own = int(np.searchsorted(starts, n, "right")) - 1
+    for size_class in (own, own + 1) if n else ():
+        apart = 2 * int(starts[size_class + 1] - 1) * (100 - percent) // (100 + percent)
+        if not apart:
+            continue
+        count = apart + 2 + apart // 16  # some to spare, as few may be empty
+        cuts = np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
+        at = np.concatenate([[0], np.searchsorted(ngrams, cuts), [n]])
+        filled = at[1:] > at[:-1]
+        places = mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40))
+        found.append(mix(sums[at[1:]] - sums[at[:-1]] + places)[filled])
+        if filled.sum() <= apart:
+            found.append(mix(ngrams[:n - (percent * n + 99) // 100 + 1] + mix(np.array([size_class], np.uint64))))
+    return np.concatenate(found)
+
+
+def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
-        ids, sizes, heads, sketches = [], [], [], []
-        for ngrams in _sets(batch, words):
-            n = len(ngrams)
-            length = n - (percent * n + 99) // 100 + 1
-            late = ends[np.searchsorted(frequent, ngrams)] == ngrams
-            ids.append(_set_id(ngrams))
-            sizes.append(n)
-            sketches.append(_sketch(ngrams))
-            heads.append(np.concatenate([ngrams[~late], ngrams[late]])[:length if n else 0].view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                                         ["doc_id", "text_id", "set_id", "n", "head", "sketch"])
+        sets = list(_sets(batch, words))
+        lists = [pa.array([f(s).view(np.int64) for s in sets], pa.list_(pa.int64())) for f in (partial(signatures, percent=percent), _sketch)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), *lists],
+                                         ["doc_id", "text_id", "set_id", "n", "signatures", "sketch"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -99,12 +116,14 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where((F.size("sketch_a") != F.size("sketch_b")) | (bits <= total - 2 * F.ceil(percent * total / (100 + percent)))).select("a", "b", "n_a", "n_b")
 
 
-def _parts(texts: DataFrame, index: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """The n-grams, by fragment, of all sets in the pairs, each read again from one document."""
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sought = index.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of")).checkpoint()
-    if sought.count() <= BROADCAST_SETS:
-        sought = F.broadcast(sought)
+def _small(frame: DataFrame) -> DataFrame:
+    """A stored frame, sent to all tasks if its rows are few enough."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_SETS else frame
+
+
+def _parts(texts: DataFrame, index: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """The n-grams, by fragment, of some sets, each read again from one document."""
+    sought = _small(index.join(sets, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of")).checkpoint())
     again = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of.doc_id")) & (F.col("text_id") == F.col("of.text_id"))).select("set_id", "text")
     return again.mapInArrow(partial(_fragments, words=words), "set_id long, fragment int, ngrams array<long>").dropDuplicates(["set_id", "fragment"]).checkpoint()
 
@@ -118,11 +137,13 @@ def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int, across: bool) -> DataFrame:
-    """Distinct pairs that share an indexed n-gram and whose sizes allow the similarity."""
-    a, b = (d.select("ngram", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for d, x in ((left, "a"), (right, "b")))
+    """Pairs that share a signature and whose sizes allow the similarity: all of them once, or one for each set of `right`."""
+    a, b = (d.select("signature", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}"), *extra) for d, x, extra in ((left, "a", [] if across else ["place"]), (right, "b", [])))
     order = F.col("a") < F.col("b") if across else F.col("a") != F.col("b")
-    pairs = a.join(b, "ngram").where(order & (F.col("c_a") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    return pairs.select("a", "b", "n_a", "n_b").distinct()
+    pairs = a.join(b, "signature").where(order & (F.col("c_a") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    if across:
+        return pairs.select("a", "b", "n_a", "n_b").distinct()
+    return pairs.groupBy("b", "n_b").agg(F.min(F.struct("place", "a", "n_a")).alias("first")).select("first.a", "b", "first.n_a", "n_b")
 
 
 def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -131,35 +152,39 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     work_root(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
-    counted = texts.mapInArrow(partial(_frequent, words=words), "ngram long, texts long").groupBy("ngram").agg(F.sum("texts").alias("texts"))
-    frequent = np.sort(np.array([r[0] for r in counted.orderBy(F.desc("texts"), "ngram").limit(FREQUENT_NGRAMS).collect()], np.int64).view(np.uint64))
-    index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequent=frequent), "doc_id long, text_id long, set_id long, n long, head array<long>, sketch array<long>").checkpoint()
-
-    sets = index.where("n > 0").select("set_id", "n", "head", "sketch").dropDuplicates(["set_id"])
-    heads = sets.select("set_id", "n", F.explode("head").alias("ngram")).repartition("ngram")
-    shared = heads.join(heads.groupBy("ngram").count().where("count > 1"), "ngram").select("ngram", "set_id", "n").checkpoint()
-    sets = sets.select("set_id", "sketch").join(shared.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
+    index = texts.mapInArrow(partial(_index, words=words, percent=percent), "doc_id long, text_id long, set_id long, n long, signatures array<long>, sketch array<long>")
+    path = new_work_dir(spark, "ngram-sets")
+    index.write.parquet(path)
+    index = spark.read.parquet(path)
+
+    sets = index.where("n > 0").select("set_id", "n", "signatures").dropDuplicates(["set_id"])
+    given = sets.select("set_id", "n", F.explode("signatures").alias("signature")).repartition("signature")
+    shared = given.join(given.groupBy("signature").count().where("count > 1"), "signature").select("signature", "set_id", "n").checkpoint()
+    alike = shared.select("set_id").distinct().checkpoint()
+    sketches = index.select("set_id", "sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
+    parts = _parts(texts, index, alike, words)
 
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     rows = shared.count()
     for turn in range(PIVOT_ROUNDS + 1):
         left = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        groups = left.groupBy("ngram", "component").count().groupBy("ngram").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("inside"))
+        groups = left.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("inside"))
         mixed = groups.where("all * all > inside")
         pairs_left = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0
         if not pairs_left:
             break
-        left = left.join(mixed.select("ngram"), "ngram")
+        left = left.join(mixed.select("signature"), "signature")
         last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= PAIRS_LEFT * rows)
-        order = F.xxhash64("set_id", F.lit(turn))
-        pivots = left if last else left.groupBy("ngram").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("p")).select("ngram", "p.*")
-        pairs = _alike(_candidates(pivots, left, percent, last), sets, percent).checkpoint()
-        links = links.union(_links(pairs, _parts(texts, index, pairs, words), percent)).checkpoint()
+        place = F.xxhash64("set_id", F.lit(turn))
+        pivots = left if last else left.groupBy("signature").agg(F.min(F.struct(place.alias("place"), "set_id", "n", "component")).alias("p")).select("signature", "p.*")
+        pairs = _alike(_candidates(pivots, left, percent, last), sketches, percent).checkpoint()
+        links = links.union(_links(pairs, parts, percent)).checkpoint()
         components = connected_components(links)
         if last:
             break
-    return index.select("doc_id", "text_id", "n", "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = index.select("doc_id", "text_id", "n", "set_id").join(_small(components.withColumnRenamed("node", "set_id")), "set_id", "left")
+    return named.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -173,8 +198,8 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     null ids stay null and are never a component's name if it has another.
     """
     named = _components(docs, words, percent)
-    names = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return named.join(names, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    names = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select("component", "least").checkpoint()
+    return named.join(_small(names), "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,11 +214,11 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     best = rows.groupBy("component").agg(F.min("row").alias("best"))
     changed = rows.join(best, "component").withColumn("repeated", F.col("row") == F.col("best")).where("NOT repeated OR count > 1")
     changed = changed.select(F.col("row.doc_id").alias("_id"), F.col("row.text_id").alias("_text_id"), "repeated").checkpoint()
-    few = changed.count() <= BROADCAST_SETS
+    changed = _small(changed)
 
     def matching(changed: DataFrame, how: str) -> DataFrame:
         same = docs["doc_id"].cast("long").eqNullSafe(changed["_id"]) & (F.xxhash64(docs["text"].cast("string")) == changed["_text_id"])
-        return docs.join(F.broadcast(changed) if few else changed, same, how)
+        return docs.join(changed, same, how)
 
     kept, repeated = matching(changed, "left_anti"), changed.where("repeated")
     return kept if repeated.isEmpty() else kept.unionAll(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
