@@ -7,7 +7,7 @@ pair the overlap is counted in fragments separately and summed. Before that, a p
 if its parity sketches differ in more bits than similar sets can have n-grams of their own.
 
 Equal sets are joined once. Within a group that shares a fragment, each set is first compared
-with a pivot; sets that end in one component need no comparison with each other, and only pairs
+with a pivot, the one that has most fragments in common with others; sets that end in one component need no comparison with each other, and only pairs
 across components are compared after that. So a large group of near copies costs a few
 comparisons for each member, and no link between components is lost.
 """
@@ -27,8 +27,8 @@ from salesloom.operators.components import connected_components
 from salesloom.sources.tables import new_work_dir, work_root
 
 FRAGMENTS = 8
-#: Rounds of pivots go on while more pairs than this for each shared fragment are left, PIVOT_ROUNDS at most.
-PAIRS_LEFT = 20
+#: Rounds of pivots go on while pairs across components are more than this part of all shared signatures, PIVOT_ROUNDS at most. FEW_PAIRS are not worth another round.
+PAIRS_LEFT, FEW_PAIRS = 0.05, 200_000
 PIVOT_ROUNDS = 6
 #: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
 #: LARGE_SET n-grams and more have longer ones; a pair of one each skips this filter.
@@ -90,12 +90,25 @@ def signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         sets = list(_sets(batch, words))
-        lists = [pa.array([f(s).view(np.int64) for s in sets], pa.list_(pa.int64())) for f in (partial(signatures, percent=percent), _sketch)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), *lists],
-                                         ["doc_id", "text_id", "set_id", "n", "signatures", "sketch"])
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), batch.column("text_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_sketch(s).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "text_id", "set_id", "n", "sketch"])
+
+
+def _signature_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for each signature; equal sets of one task give theirs once."""
+    seen: set[int] = set()
+    for batch in (s for b in batches for s in slices(b)):
+        new = {_set_id(s): s for s in _sets(batch, words)}
+        found = [(i, len(s), signatures(s, percent)) for i, s in new.items() if i not in seen]
+        seen.update(new)
+        counts = [len(f) for _, _, f in found]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([np.zeros(0, np.uint64), *(f for _, _, f in found)]).view(np.int64)),
+            *(pa.array(np.repeat(np.array(v, np.int64), counts)) for v in ([i for i, _, _ in found], [n for _, n, _ in found]))], ["signature", "set_id", "n"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -152,15 +165,14 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     work_root(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
-    index = texts.mapInArrow(partial(_index, words=words, percent=percent), "doc_id long, text_id long, set_id long, n long, signatures array<long>, sketch array<long>")
     path = new_work_dir(spark, "ngram-sets")
-    index.write.parquet(path)
+    texts.mapInArrow(partial(_index, words=words), "doc_id long, text_id long, set_id long, n long, sketch array<long>").write.parquet(path)
     index = spark.read.parquet(path)
 
-    sets = index.where("n > 0").select("set_id", "n", "signatures").dropDuplicates(["set_id"])
-    given = sets.select("set_id", "n", F.explode("signatures").alias("signature")).repartition("signature")
-    shared = given.join(given.groupBy("signature").count().where("count > 1"), "signature").select("signature", "set_id", "n").checkpoint()
-    alike = shared.select("set_id").distinct().checkpoint()
+    given = texts.select("text").mapInArrow(partial(_signature_rows, words=words, percent=percent), "signature long, set_id long, n long")
+    given = given.repartition("signature").dropDuplicates(["signature", "set_id"])
+    shared = given.join(given.groupBy("signature").count().where("count > 1"), "signature").checkpoint()
+    alike = shared.groupBy("set_id").agg(F.sum("count").alias("weight")).checkpoint()
     sketches = index.select("set_id", "sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
     parts = _parts(texts, index, alike, words)
 
@@ -168,15 +180,18 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     components = spark.createDataFrame([], "node long, component long")
     rows = shared.count()
     for turn in range(PIVOT_ROUNDS + 1):
-        left = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        named = alike.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        left = shared.select("signature", "set_id", "n").join(_small(named), "set_id")
         groups = left.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("inside"))
         mixed = groups.where("all * all > inside")
         pairs_left = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0
         if not pairs_left:
             break
         left = left.join(mixed.select("signature"), "signature")
-        last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= PAIRS_LEFT * rows)
-        place = F.xxhash64("set_id", F.lit(turn))
+        last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= max(FEW_PAIRS, PAIRS_LEFT * rows))
+        # First the sets that share most, which others were probably made from; then others as chance has it.
+        chance = F.lit(1.0) if turn == 0 else F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        place = -F.col("weight") * chance
         pivots = left if last else left.groupBy("signature").agg(F.min(F.struct(place.alias("place"), "set_id", "n", "component")).alias("p")).select("signature", "p.*")
         pairs = _alike(_candidates(pivots, left, percent, last), sketches, percent).checkpoint()
         links = links.union(_links(pairs, parts, percent)).checkpoint()
