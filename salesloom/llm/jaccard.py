@@ -19,7 +19,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.words import WHITE_SPACE, mix, shingles, slices, split_words
@@ -171,7 +171,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     given = texts.select("text").mapInArrow(partial(_signature_rows, words=words, percent=percent), "signature long, set_id long, n long")
     given = given.repartition("signature").dropDuplicates(["signature", "set_id"])
-    shared = given.join(given.groupBy("signature").count().where("count > 1"), "signature").checkpoint()
+    shared = given.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("count > 1").checkpoint()
     alike = shared.groupBy("set_id").agg(F.sum("count").alias("weight")).checkpoint()
     sketches = index.select("set_id", "sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
     parts = _parts(texts, index, alike, words)
@@ -180,8 +180,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     components = spark.createDataFrame([], "node long, component long")
     rows = shared.count()
     for turn in range(PIVOT_ROUNDS + 1):
-        named = alike.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        left = shared.select("signature", "set_id", "n").join(_small(named), "set_id")
+        left = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         groups = left.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("inside"))
         mixed = groups.where("all * all > inside")
         pairs_left = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0
@@ -190,9 +189,8 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         left = left.join(mixed.select("signature"), "signature")
         last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= max(FEW_PAIRS, PAIRS_LEFT * rows))
         # First the sets that share most, which others were probably made from; then others as chance has it.
-        chance = F.lit(1.0) if turn == 0 else F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        place = -F.col("weight") * chance
-        pivots = left if last else left.groupBy("signature").agg(F.min(F.struct(place.alias("place"), "set_id", "n", "component")).alias("p")).select("signature", "p.*")
+        ranked = left.join(alike, "set_id").withColumn("place", -F.col("weight")) if turn == 0 else left.withColumn("place", F.xxhash64("set_id", F.lit(turn)))
+        pivots = left if last else ranked.groupBy("signature").agg(F.min(F.struct("place", "set_id", "n", "component")).alias("p")).select("signature", "p.*")
         pairs = _alike(_candidates(pivots, left, percent, last), sketches, percent).checkpoint()
         links = links.union(_links(pairs, parts, percent)).checkpoint()
         components = connected_components(links)
