@@ -27,8 +27,8 @@ from salesloom.operators.components import connected_components
 from salesloom.sources.tables import new_work_dir, work_root
 
 FRAGMENTS = 8
-#: Rounds of pivots go on while pairs across components are more than this part of all shared signatures, PIVOT_ROUNDS at most. FEW_PAIRS are not worth another round.
-PAIRS_LEFT, FEW_PAIRS = 0.05, 200_000
+#: Rounds of pivots go on while pairs across components are more than this for each shared signature, PIVOT_ROUNDS at most.
+PAIRS_LEFT = 20
 PIVOT_ROUNDS = 6
 #: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
 #: LARGE_SET n-grams and more have longer ones; a pair of one each skips this filter.
@@ -187,7 +187,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if not pairs_left:
             break
         left = left.join(mixed.select("signature"), "signature")
-        last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= max(FEW_PAIRS, PAIRS_LEFT * rows))
+        last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= PAIRS_LEFT * rows)
         # First the sets that share most, which others were probably made from; then others as chance has it.
         ranked = left.join(alike, "set_id").withColumn("place", -F.col("weight")) if turn == 0 else left.withColumn("place", F.xxhash64("set_id", F.lit(turn)))
         pivots = left if last else ranked.groupBy("signature").agg(F.min(F.struct("place", "set_id", "n", "component")).alias("p")).select("signature", "p.*")
