@@ -24,6 +24,7 @@ from salesloom.plans import requests as R
 from salesloom.plans import extract_reports as XR
 from salesloom.plans import reports as RPT
 from salesloom.plans import mining as MN
+from salesloom.plans import reconcile as RC
 from salesloom.sources.tables import bind_extract, new_work_dir, read_table
 from salesloom.sources.warehouse import empty_state, given_state
 
@@ -145,6 +146,14 @@ def resume_incremental_load(spark: SparkSession, tables_dir: str,
     return RP.decisions_frame(spark, decisions)
 
 
+def load_window_summary(spark: SparkSession, tables_dir: str,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Outcomes of all requested loads in one row, and the rows each warehouse table gained."""
+    base = given_state(spark, tables_dir)
+    run, decisions = _run(spark, tables_dir, _requests(spark, tables_dir), base, warehouse_dir)
+    return RC.load_window_summary(RP.decisions_frame(spark, decisions), base, run.state())
+
+
 def _date_requests(days: list) -> list:
     return [RP.Request(None, d) for d in days]
 
@@ -528,6 +537,29 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's attributes and prices with the dates they held."""
+    return RC.product_history(cleaned(spark, tables_dir))
+
+
+def functional_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each extract column determines each other one."""
+    return RC.functional_dependencies(cleaned(spark, tables_dir))
+
+
+def reload_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale dates to load again, or for the first time, because lines landed since."""
+    requests = read_table(spark, tables_dir, "load_requests").select("request_id", "requested_at")
+    return RC.reload_plan(cleaned(spark, tables_dir), resolve_run_dates(spark, tables_dir).select(
+        "request_id", "run_date", "valid").join(requests, "request_id"))
+
+
+def warehouse_extract_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale items that differ between the warehouse and the extract."""
+    return RC.warehouse_extract_diff(cleaned(spark, tables_dir), *(
+        read_table(spark, tables_dir, t) for t in ("wh_sale", "wh_sale_item")))
+
+
 def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail addresses used by several customer ids, case and outer spaces ignored."""
     return XR.email_conflicts(cleaned(spark, tables_dir),
