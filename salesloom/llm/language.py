@@ -8,7 +8,6 @@ trained in numpy on a bounded sample of labelled text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ UNKNOWN = "und"
 MIN_SCORE = 0.5
 #: Texts of fewer characters say too little to be rejected by their score.
 SHORT_TEXT = 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 class Network(NamedTuple):

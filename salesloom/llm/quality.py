@@ -102,12 +102,16 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
-    """Train on about `rows` labelled documents, none of them held out."""
-    known = sample(labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).dropDuplicates(["doc_id"]), rows)
+    """Train on about `rows` labelled documents, none of them held out.
+
+    A document labelled both ways counts as of low quality. Without a labelled text every
+    score is one half.
+    """
+    known = sample(labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")), rows)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id")  # `rows` rows at most
     taken = texts.select("label", "text").mapInArrow(_features, "label int, found array<int>").toArrow()
     if not taken.num_rows:
-        raise ValueError("no labelled text to learn quality from")
+        return Model(np.zeros(FEATURES + 1), 0.0, 0.0)
     return train([np.array(f, np.int64) for f in taken["found"].to_pylist()], taken["label"].to_numpy())
 
 

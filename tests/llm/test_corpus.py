@@ -203,3 +203,10 @@ def test_byte_pairs_round_trip_and_long_words(spark, no_docs):
         assert bytes(r["decoded"]) == text.encode()
         assert len(text) > 50_000 or r["ids"] == library.encode_ordinary(text)
     assert byte_pairs.decode_ids(byte_pairs.encode_texts(no_docs, ranks), ranks).count() == 0
+
+
+def test_quality_without_labels_and_numbers_that_are_no_letters(docs, no_docs):
+    none = quality.train_on(docs, docs.selectExpr("doc_id", "CAST(NULL AS INT) AS quality"))
+    assert {r["score"] for r in quality.score_quality(docs, none).collect()} == {0.5}
+    assert quality.score_quality(no_docs, quality.train_on(no_docs, no_docs.selectExpr("doc_id", "1 AS quality"))).count() == 0
+    assert [language.LETTER.search(t) is not None for t in ("²", "½ ①", "Ⅷ_", "é", "1 ß")] == [False, False, False, True, True]
