@@ -3,23 +3,25 @@
 All n-grams share one global order, that of their hashes. The order is cut into fragments,
 one more than similar sets of a given size can have n-grams of their own. So two sets that are
 similar enough agree in a whole fragment, and only sets that do are compared. For each such
-pair the overlap is counted in fragments separately and summed. Before that, a pair is dropped
-if its parity sketches differ in more bits than similar sets can have n-grams of their own.
-
-Equal sets are joined once. Within a group that shares a fragment, each set is first compared
-with a pivot, the one that has most fragments in common with others; sets that end in one component need no comparison with each other, and only pairs
-across components are compared after that. So a large group of near copies costs a few
-comparisons for each member, and no link between components is lost.
+pair the overlap is counted in fragments separately and summed. A pair whose parity sketches
+differ in more bits than similar sets can have n-grams of their own is never made.
+
+Equal sets are joined once. Each set is first compared with one pivot, the set with most
+fragments in common with others among those that its sketch allows. Sets that end in one
+component need no comparison with each other, and only pairs across components are made after
+that. So a large group of near copies costs a few comparisons for each member, and no link
+between components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.words import WHITE_SPACE, mix, shingles, slices, split_words
@@ -27,11 +29,10 @@ from salesloom.operators.components import connected_components
 from salesloom.sources.tables import new_work_dir, work_root
 
 FRAGMENTS = 8
-#: Rounds of pivots go on while pairs across components are more than this for each shared signature, PIVOT_ROUNDS at most.
+#: Rounds of pivots go on while they halve the pairs across components and leave more than this for each shared signature.
 PAIRS_LEFT = 20
-PIVOT_ROUNDS = 6
 #: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
-#: LARGE_SET n-grams and more have longer ones; a pair of one each skips this filter.
+#: LARGE_SET n-grams and more have a longer one too, for pairs among themselves.
 SKETCH_BITS, LARGE_SKETCH_BITS = 1 << 10, 1 << 14
 LARGE_SET = 2_000
 #: So many set ids at most are sent to all tasks (16 bytes each) to pick their texts; more are joined by shuffle.
@@ -49,8 +50,7 @@ def _set_id(ngrams: np.ndarray) -> int:
     return int(mix(np.sum(mix(ngrams + np.uint64(1)), keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
-def _sketch(ngrams: np.ndarray) -> np.ndarray:
-    size = SKETCH_BITS if len(ngrams) < LARGE_SET else LARGE_SKETCH_BITS
+def _sketch(ngrams: np.ndarray, size: int) -> np.ndarray:
     odd = np.bincount((ngrams >> np.uint64(20)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -95,7 +95,9 @@ def _index(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         sets = list(_sets(batch, words))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_sketch(s).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "text_id", "set_id", "n", "sketch"])
+            pa.array([_sketch(s, SKETCH_BITS) for s in sets], pa.list_(pa.int64())),
+            pa.array([_sketch(s, LARGE_SKETCH_BITS) if len(s) >= LARGE_SET else None for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "text_id", "set_id", "n", "sketch", "long_sketch"])
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -120,13 +122,19 @@ def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             pa.array([p.view(np.int64) for _, _, p in rows], pa.list_(pa.int64()))], ["set_id", "fragment", "ngrams"])
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches allow the similarity. Each differing bit stands for an n-gram that only one set has."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+def _most_apart(percent: int) -> Column:
+    """The most n-grams that only one of two similar sets `a` and `b` can have."""
     total = F.col("n_a") + F.col("n_b")
-    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
-    return pairs.where((F.size("sketch_a") != F.size("sketch_b")) | (bits <= total - 2 * F.ceil(percent * total / (100 + percent)))).select("a", "b", "n_a", "n_b")
+    return total - 2 * F.ceil(percent * total / (100 + percent))
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose long sketches, where both have one, allow the similarity."""
+    for side in "ab":
+        long = sketches.where("long_sketch IS NOT NULL").select(F.col("set_id").alias(side), F.col("long_sketch").alias(f"long_{side}"))
+        pairs = pairs.join(long, side, "left")
+    bits = F.aggregate(F.zip_with("long_a", "long_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
+    return pairs.where(F.coalesce(bits <= _most_apart(percent), F.lit(True))).select("a", "b", "n_a", "n_b")
 
 
 def _small(frame: DataFrame) -> DataFrame:
@@ -150,13 +158,20 @@ def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int, across: bool) -> DataFrame:
-    """Pairs that share a signature and whose sizes allow the similarity: all of them once, or one for each set of `right`."""
-    a, b = (d.select("signature", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}"), *extra) for d, x, extra in ((left, "a", [] if across else ["place"]), (right, "b", [])))
-    order = F.col("a") < F.col("b") if across else F.col("a") != F.col("b")
-    pairs = a.join(b, "signature").where(order & (F.col("c_a") != F.col("c_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    """Pairs that share a signature and whose sizes and sketches allow the similarity.
+
+    Across components all of them, each once; else one for each set of `right`, that with the
+    first place.
+    """
+    a, b = (d.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "component", "sketch", "place")]) for d, side in ((left, "a"), (right, "b")))
+    order = F.col("set_id_a") < F.col("set_id_b") if across else F.col("set_id_a") != F.col("set_id_b")
+    # Written out for each number, so that the join itself drops the pair.
+    bits = reduce(Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)])
+    pairs = a.join(b, "signature").where(order & (F.col("component_a") != F.col("component_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (bits <= _most_apart(percent)))
     if across:
-        return pairs.select("a", "b", "n_a", "n_b").distinct()
-    return pairs.groupBy("b", "n_b").agg(F.min(F.struct("place", "a", "n_a")).alias("first")).select("first.a", "b", "first.n_a", "n_b")
+        return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b").distinct()
+    first = pairs.groupBy(F.col("set_id_b").alias("b"), "n_b").agg(F.min(F.struct("place_a", F.col("set_id_a").alias("a"), "n_a")).alias("first"))
+    return first.select("first.a", "b", "first.n_a", "n_b")
 
 
 def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -166,31 +181,32 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
     path = new_work_dir(spark, "ngram-sets")
-    texts.mapInArrow(partial(_index, words=words), "doc_id long, text_id long, set_id long, n long, sketch array<long>").write.parquet(path)
+    texts.mapInArrow(partial(_index, words=words), "doc_id long, text_id long, set_id long, n long, sketch array<long>, long_sketch array<long>").write.parquet(path)
     index = spark.read.parquet(path)
 
     given = texts.select("text").mapInArrow(partial(_signature_rows, words=words, percent=percent), "signature long, set_id long, n long")
     given = given.repartition("signature").dropDuplicates(["signature", "set_id"])
     shared = given.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("count > 1").checkpoint()
     alike = shared.groupBy("set_id").agg(F.sum("count").alias("weight")).checkpoint()
-    sketches = index.select("set_id", "sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
+    sketches = index.select("set_id", "sketch", "long_sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
     parts = _parts(texts, index, alike, words)
 
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    rows = shared.count()
-    for turn in range(PIVOT_ROUNDS + 1):
-        left = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    rows, before = shared.count(), float("inf")
+    for turn in count():
+        left = shared.join(_small(components.withColumnRenamed("node", "set_id")), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         groups = left.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("inside"))
-        mixed = groups.where("all * all > inside")
+        mixed = groups.where("all * all > inside").checkpoint()
         pairs_left = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0
         if not pairs_left:
             break
-        left = left.join(mixed.select("signature"), "signature")
-        last = turn == PIVOT_ROUNDS or (turn > 0 and pairs_left <= PAIRS_LEFT * rows)
+        last = turn > 0 and (pairs_left <= PAIRS_LEFT * rows or pairs_left > before / 2)
+        before = pairs_left
         # First the sets that share most, which others were probably made from; then others as chance has it.
-        ranked = left.join(alike, "set_id").withColumn("place", -F.col("weight")) if turn == 0 else left.withColumn("place", F.xxhash64("set_id", F.lit(turn)))
-        pivots = left if last else ranked.groupBy("signature").agg(F.min(F.struct("place", "set_id", "n", "component")).alias("p")).select("signature", "p.*")
+        place = -F.col("weight") if turn == 0 else F.xxhash64("set_id", F.lit(turn))
+        left = left.join(mixed.select("signature"), "signature").join(alike, "set_id").join(sketches.select("set_id", "sketch"), "set_id").withColumn("place", place)
+        pivots = left if last else left.groupBy("signature").agg(F.min(F.struct("place", "set_id", "n", "component", "sketch")).alias("p")).select("signature", "p.*")
         pairs = _alike(_candidates(pivots, left, percent, last), sketches, percent).checkpoint()
         links = links.union(_links(pairs, parts, percent)).checkpoint()
         components = connected_components(links)
