@@ -2,46 +2,74 @@
 
 A run of K words is an anchor when the smallest hash among its inner word pairs is that of
 its first or last pair. Whether it is depends on the run alone, so an edit changes anchors
-only where it touches them, and texts that share a passage share its anchors.
+only where it touches them, and texts that share a passage share its anchors. Anchors keep
+their positions. Two texts are alike as far as their common anchors lie equally far apart in
+both, so the same passages in another order count less.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 K = 5
 #: Documents are dealt into about this many ranges of doc_id to find each one's successor.
 RANGES = 512
+#: Between words: white space. Runs of over twenty characters are also cut after vowels, low
+#: digits and letters without case, so that texts without spaces have words too.
+BETWEEN_WORDS = r"\s+|(?<=[AEIOUaeiou0-4\p{Lo}])(?<=\S{21})"
+#: An anchor is a number: its hash, then its position in this many bits.
+PLACE_BITS = 30
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value), with the value computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def anchors(text: Column) -> Column:
-    """Hashes of a text's closed syncmers, distinct, in text order.
+    """A text's closed syncmers with the positions where each stands first, in order of their hashes.
 
-    A text of fewer than K words has one anchor, the hash of the whole text; null or empty has none.
+    A text of fewer than K word pairs has one anchor, the hash of the whole text; null or empty has none.
     """
-    hashes = F.transform(F.split(F.trim(text), r"\s+"), lambda w: F.xxhash64(w))
-    pairs = F.zip_with(hashes, F.slice(hashes, F.lit(2), F.size(hashes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    hashes = F.transform(F.split(F.trim(text), BETWEEN_WORDS), lambda w: F.xxhash64(w))
+    pairs = _let(hashes, lambda h: F.zip_with(h, F.slice(h, F.lit(2), F.size(h)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
 
     def closed(pairs: Column) -> Column:
         at = lambda i, j: F.get(pairs, i + j)
         runs = F.sequence(F.lit(0), F.size(pairs) - K)
         edge = F.filter(runs, lambda i: F.least(at(i, 0), at(i, K - 2)) <= F.least(*(at(i, j) for j in range(1, K - 2))))
-        return F.array_distinct(F.transform(edge, lambda i: F.hash(*(at(i, j) for j in range(K - 1)))))
+        placed = F.transform(edge, lambda i: F.shiftleft(F.hash(*(at(i, j) for j in range(K - 1))).cast("long"), PLACE_BITS) + i)
+        return _let(F.sort_array(placed), lambda p: F.filter(p, lambda x, i: (i == 0) | (F.shiftright(F.get(p, F.greatest(i - 1, F.lit(0))), PLACE_BITS) != F.shiftright(x, PLACE_BITS))))
 
-    chosen = F.element_at(F.transform(F.array(pairs), lambda p: F.when(F.size(p) >= K, closed(p)).otherwise(F.array(F.hash(text)))), 1)
-    return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<int>")).otherwise(chosen)
+    chosen = _let(pairs, lambda p: F.when(F.size(p) >= K, closed(p)).otherwise(F.array(F.shiftleft(F.hash(text).cast("long"), PLACE_BITS))))
+    return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<bigint>")).otherwise(chosen)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors that two fingerprints have in common; 1 for two empty ones."""
-    both, total = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
+    """Share of anchors that two fingerprints have in common at matching positions; 1 for two empty ones.
+
+    The median distance between a common anchor's two positions tells how the texts lie to each
+    other. Anchors match if their distance differs from it by a quarter of the shorter text at most.
+    """
+    def distance(x: Column, y: Column) -> Column:
+        """From the position in a to that in b, where neighbours in the merged order have one hash."""
+        place = lambda v: F.shiftright(v, 1).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+        return F.when(F.shiftright(x, PLACE_BITS + 1) == F.shiftright(y, PLACE_BITS + 1), (place(y) - place(x)) * (1 - 2 * x.bitwiseAND(F.lit(1))))
+
+    merged = F.sort_array(F.concat(F.transform(a, lambda x: x * 2), F.transform(b, lambda x: x * 2 + 1)))
+    apart = _let(merged, lambda m: F.sort_array(F.filter(F.zip_with(m, F.slice(m, F.lit(2), F.size(m)), distance), lambda d: d.isNotNull())))
+    slack = F.greatest(F.lit(K), F.floor(F.least(F.size(a), F.size(b)) / 2))  # about every other word starts an anchor
+    both = _let(apart, lambda d: F.size(F.filter(d, lambda x: F.abs(x - F.get(d, F.floor(F.size(d) / 2).cast("int"))) <= slack)))
+    total = F.size(a) + F.size(b)
     return F.when(total == 0, 1.0).otherwise(2.0 * both / total)
 
 
 def written(found: Column) -> Column:
-    """The fingerprint as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(found, lambda a: F.lpad(F.hex(F.pmod(a.cast("long"), F.lit(1 << 32))), 8, "0")), "")
+    """The fingerprint as text: sixteen hexadecimal digits for each anchor."""
+    return F.array_join(F.transform(found, lambda a: F.lpad(F.hex(a), 16, "0")), "")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
