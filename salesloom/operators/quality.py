@@ -86,7 +86,8 @@ def check_unique(tables: dict, focus: dict | None = None) -> DataFrame:
 def check_foreign_keys(tables: dict, focus: dict | None = None) -> DataFrame:
     """One row per child row whose non-null reference has no parent row.
 
-    All ten references are tested by one anti-join of (parent table, id) pairs. With
+    All ten references are tested by one anti-join of distinct (parent table, id) pairs, so
+    that an id most rows refer to counts once; only absent ids are joined back to rows. With
     ``focus`` only focused child rows are tested, and parents are first cut down to the
     ids those children use, so a large parent table is scanned, not shuffled whole.
     """
@@ -107,7 +108,8 @@ def check_foreign_keys(tables: dict, focus: dict | None = None) -> DataFrame:
     if focus is not None:
         parent = parent.join(child.select("parent", "ref").distinct(), ["parent", "ref"],
                              "left_semi")
-    orphans = child.join(parent, ["parent", "ref"], "left_anti")
+    absent = child.select("parent", "ref").distinct().join(parent, ["parent", "ref"], "left_anti")
+    orphans = child.join(absent, ["parent", "ref"], "left_semi")
     return orphans.select("table_name", "rule", "key_value",
                           F.col("ref").cast("string").alias("value"))
 
