@@ -2,9 +2,9 @@
 
 All n-grams share one global order, that of their hashes. The order is cut into fragments,
 one more than similar sets of a given size can have n-grams of their own. So two sets that are
-similar enough agree in a whole fragment, and only sets that do are compared. For each such
-pair the overlap is counted in fragments separately and summed. A pair whose parity sketches
-differ in more bits than similar sets can have n-grams of their own is never made.
+similar enough agree in a whole fragment, and only sets that do are compared. A pair whose
+parity sketches differ in more bits than similar sets can have n-grams of their own is never
+made. For the pairs left, both texts are read again and their common n-grams counted.
 
 Equal sets are joined once. Each set is first compared with one pivot, the set with most
 fragments in common with others among those that its sketch allows. Sets that end in one
@@ -28,7 +28,8 @@ from salesloom.llm.words import WHITE_SPACE, mix, shingles, slices, split_words
 from salesloom.operators.components import connected_components
 from salesloom.sources.tables import new_work_dir, work_root
 
-FRAGMENTS = 8
+#: Bits of a signature. Fewer take less room in the shuffle; a chance match only costs a comparison of sketches.
+SIGNATURE_BITS = 42
 #: Rounds of pivots go on while they halve the pairs across components and leave more than this for each shared signature.
 PAIRS_LEFT = 20
 #: Bits of a sketch: each is the parity of the number of n-grams that fall on it. Sets of
@@ -39,9 +40,9 @@ LARGE_SET = 2_000
 BROADCAST_SETS = 500_000
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
-    hashes, first = shingles(split_words(batch.column("text"), WHITE_SPACE), words)
+    hashes, first = shingles(split_words(texts, WHITE_SPACE), words)
     for low, high in zip(first[:-1], first[1:]):
         yield np.unique(hashes[low:high])
 
@@ -87,12 +88,12 @@ def signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
         found.append(mix(sums[at[1:]] - sums[at[:-1]] + places)[filled])
         if filled.sum() <= apart:
             found.append(mix(ngrams[:n - (percent * n + 99) // 100 + 1] + mix(np.array([size_class], np.uint64))))
-    return np.concatenate(found)
+    return np.concatenate(found) >> np.uint64(64 - SIGNATURE_BITS)
 
 
 def _index(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
-        sets = list(_sets(batch, words))
+        sets = list(_sets(batch.column("text"), words))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([_sketch(s, SKETCH_BITS) for s in sets], pa.list_(pa.int64())),
@@ -104,7 +105,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int)
     """A row for each signature; equal sets of one task give theirs once."""
     seen: set[int] = set()
     for batch in (s for b in batches for s in slices(b)):
-        new = {_set_id(s): s for s in _sets(batch, words)}
+        new = {_set_id(s): s for s in _sets(batch.column("text"), words)}
         found = [(i, len(s), signatures(s, percent)) for i, s in new.items() if i not in seen]
         seen.update(new)
         counts = [len(f) for _, _, f in found]
@@ -113,13 +114,16 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int)
             *(pa.array(np.repeat(np.array(v, np.int64), counts)) for v in ([i for i, _, _ in found], [n for _, n, _ in found]))], ["signature", "set_id", "n"])
 
 
-def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    cuts = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.uint64)
-    for batch in (s for b in batches for s in slices(b)):
-        rows = [(r, f, part) for r, s in enumerate(_sets(batch, words)) for f, part in enumerate(np.split(s, np.searchsorted(s, cuts)))]
-        yield pa.RecordBatch.from_arrays([
-            batch.column("set_id").take(pa.array([r for r, _, _ in rows], pa.int64())), pa.array([f for _, f, _ in rows], pa.int32()),
-            pa.array([p.view(np.int64) for _, _, p in rows], pa.list_(pa.int64()))], ["set_id", "fragment", "ngrams"])
+def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose texts have enough n-grams in common."""
+    for batch in (s for b in batches for s in slices(b, "text_b")):
+        _, first, which = np.unique(batch.column("a").to_numpy(), return_index=True, return_inverse=True)
+        left = list(_sets(batch.column("text_a").take(pa.array(first)), words))  # one set is often in many pairs
+        enough = []
+        for i, b in zip(which, _sets(batch.column("text_b"), words)):
+            shared = len(np.intersect1d(left[i], b, assume_unique=True))
+            enough.append(100 * shared >= percent * (len(left[i]) + len(b) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
 
 def _most_apart(percent: int) -> Column:
@@ -142,19 +146,15 @@ def _small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= BROADCAST_SETS else frame
 
 
-def _parts(texts: DataFrame, index: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """The n-grams, by fragment, of some sets, each read again from one document."""
+def _links(pairs: DataFrame, texts: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough. Only texts of sets in a pair are read again, one for each set."""
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sought = _small(index.join(sets, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of")).checkpoint())
-    again = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of.doc_id")) & (F.col("text_id") == F.col("of.text_id"))).select("set_id", "text")
-    return again.mapInArrow(partial(_fragments, words=words), "set_id long, fragment int, ngrams array<long>").dropDuplicates(["set_id", "fragment"]).checkpoint()
-
-
-def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough: overlaps counted by fragment and summed."""
-    left = pairs.join(parts.select(F.col("set_id").alias("a"), "fragment", F.col("ngrams").alias("of_a")), "a")
-    both = left.join(parts.select(F.col("set_id").alias("b"), "fragment", F.col("ngrams").alias("of_b")), ["b", "fragment"])
-    shared = both.groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("shared"))
-    return shared.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
+    again = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of.doc_id")) & (F.col("text_id") == F.col("of.text_id")))
+    again = again.select("set_id", "text").dropDuplicates(["set_id"])
+    for side in "ab":
+        pairs = pairs.join(again.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(partial(_similar, words=words, percent=percent), "a long, b long")
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int, across: bool) -> DataFrame:
@@ -189,7 +189,6 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = given.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("count > 1").checkpoint()
     alike = shared.groupBy("set_id").agg(F.sum("count").alias("weight")).checkpoint()
     sketches = index.select("set_id", "sketch", "long_sketch").join(alike, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
-    parts = _parts(texts, index, alike, words)
 
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
@@ -208,7 +207,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         left = left.join(mixed.select("signature"), "signature").join(alike, "set_id").join(sketches.select("set_id", "sketch"), "set_id").withColumn("place", place)
         pivots = left if last else left.groupBy("signature").agg(F.min(F.struct("place", "set_id", "n", "component", "sketch")).alias("p")).select("signature", "p.*")
         pairs = _alike(_candidates(pivots, left, percent, last), sketches, percent).checkpoint()
-        links = links.union(_links(pairs, parts, percent)).checkpoint()
+        links = links.union(_links(pairs, texts, index, words, percent)).checkpoint()
         components = connected_components(links)
         if last:
             break

@@ -49,3 +49,20 @@ def test_components_equal_brute_force(spark, words, percent):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.link_documents(docs, words, percent).collect()}
     assert got == {i: (len(sets[i]), name[i]) for i in range(len(texts))}
     assert 21 < len(set(name)) < len(texts)
+
+
+def test_signatures_take_little_room():
+    """Every signature is shuffled, so it leaves the upper bytes of its number empty."""
+    ngrams = np.sort(np.random.default_rng(1).integers(0, 2**64, 500, dtype=np.uint64))
+    assert 100 < len(jaccard.signatures(ngrams, 80)) and jaccard.signatures(ngrams, 80).max() < 2**jaccard.SIGNATURE_BITS
+
+
+def test_links_read_each_text_of_a_pair_once(spark):
+    """Repeated rows and rows without an id count once; texts outside all pairs are not read."""
+    a, b, c = (" ".join(words) for words in ("abcdefghijklmnopqrst", "abcdefghijklmnopqrsx", "abcdefghijxxxxqrstuv"))
+    rows = [(1, a, 11, 18)] * 3 + [(None, b, 12, 18)] * 2 + [(3, c, 13, 18), (4, "not in a pair", 14, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, set_id long, n long").selectExpr("*", "xxhash64(text) AS text_id")
+    pairs = spark.createDataFrame([(11, 12, 18, 18), (11, 13, 18, 18)], "a long, b long, n_a long, n_b long")
+    jaccard.work_root(spark)
+    links = jaccard._links(pairs, docs.select("doc_id", "text", "text_id"), docs.drop("text"), 3, 80)
+    assert [tuple(r) for r in links.collect()] == [(11, 12)]
