@@ -73,23 +73,23 @@ def written(found: Column) -> Column:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """Add `next`, the text and anchors of the document with the next higher doc_id; the first follows the last.
+    """Add `anchors`, and `next`, the text and anchors of the document with the next higher doc_id; the first follows the last.
 
     Ranges of doc_id are cut at ids of the table. The first document of each range is also
     sent to the range before it, so every successor is found within one range and texts are
-    shuffled once.
+    shuffled once. Anchors take as much room as the text, so they are made after the shuffle.
     """
     cuts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / RANGES for i in range(1, RANGES)], 10_000)).first()
     if cuts[0] is None:
-        return docs.withColumn("next", F.struct("text", "anchors"))
+        return docs.withColumn("anchors", anchors(F.col("text"))).withColumn("next", F.struct("text", "anchors"))
     cuts = sorted({cuts[0], *cuts[1]})
     own = F.greatest(F.size(F.filter(F.lit(cuts), lambda c: c <= F.col("doc_id"))), F.lit(1))
     before = F.when(own == 1, len(cuts)).otherwise(own - 1)
     copies = F.when(F.col("doc_id").isin(cuts), F.array(F.struct(F.lit(False).alias("copy"), own.alias("range")), F.struct(F.lit(True).alias("copy"), before.alias("range")))).otherwise(
         F.array(F.struct(F.lit(False).alias("copy"), own.alias("range"))))
-    dealt = docs.withColumn("to", F.explode(copies))
-    order = Window.partitionBy("to.range").orderBy("to.copy", "doc_id", F.xxhash64("text"))
-    return dealt.withColumn("next", F.lead(F.struct("text", "anchors")).over(order)).where(~F.col("to.copy")).drop("to")
+    dealt = docs.select("*", F.inline(copies)).repartition("range").withColumn("anchors", anchors(F.col("text")))
+    order = Window.partitionBy("range").orderBy("copy", "doc_id", F.xxhash64("text"))
+    return dealt.withColumn("next", F.lead(F.struct("text", "anchors")).over(order)).where(~F.col("copy")).drop("copy", "range")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     null text counts as empty. Documents without an id follow each other and precede the first.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("anchors", anchors(F.col("text"))))
+    pairs = with_next(texts)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
     both = pairs.withColumn("edited", edited).withColumn("edited_anchors", anchors(F.col("edited")))

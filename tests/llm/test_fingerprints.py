@@ -41,3 +41,11 @@ def test_anchors_equal_brute_force(spark):
     text = spark.createDataFrame([(" ".join(words),)], "t string")
     got = text.select(fingerprints.anchors(F.col("t"))).first()[0]
     assert sorted(x & (1 << 30) - 1 for x in got) == sorted(first.values())
+
+
+def test_only_texts_are_shuffled(spark):
+    """Anchors are made after the shuffle, as they take as much room as the text."""
+    docs = spark.createDataFrame([(i, "made up text %d" % i) for i in range(9)], "doc_id long, text string")
+    plan = fingerprints.fingerprint_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "AS anchors" in above and "anchors" not in below
