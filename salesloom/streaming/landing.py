@@ -147,10 +147,13 @@ def stream_quality_monitor(spark: SparkSession, landing_dir: str, work_dir: str
 
 def stream_customer_upsert(spark: SparkSession, landing_dir: str, work_dir: str | None = None
                            ) -> DataFrame:
-    """The latest landed version of every customer, all attributes overwritten."""
+    """The latest landed version of every customer, all attributes overwritten.
+
+    A landed file is read by one task, so its lines are spread over the cores before they are parsed.
+    """
     work = _work(spark, work_dir, "stream-customers")
-    lines = clean_extract(landing_stream(spark, landing_dir)).where(
-        F.col("customer_id").isNotNull())
+    landed = landing_stream(spark, landing_dir).repartition(spark.sparkContext.defaultParallelism)
+    lines = clean_extract(landed).where(F.col("customer_id").isNotNull())
     cols = CUSTOMER_ATTRS + ["country"]
     latest = lines.groupBy("customer_id").agg(
         F.max_by(F.struct(*cols), F.struct(*FILE_ORDER)).alias("v"))
