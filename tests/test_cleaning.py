@@ -83,3 +83,14 @@ def test_labels(spark):
     assert got["  "] is None and got["NULL"] is None and got[None] is None
     camp = df.select("raw", C.clean_campaign("raw").alias("v")).collect()
     assert {r["raw"]: r["v"] for r in camp}[" Red\t"] == " Red\t"
+
+
+def test_flags_come_from_typed_values(spark, small):
+    """A column's text is held against two patterns at most: it is not parsed again to flag it."""
+    from salesloom.operators.clean import clean_extract
+    from salesloom.sources.tables import read_table
+    parsed = ["item_id", "sale_id", "customer_id", "product_id", "quantity", "discount_percent", "total_amount",
+              "cost_price", "original_price"]
+    lines = clean_extract(read_table(spark, small, "extract_lines")).select(*parsed, "bad_columns")
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("RLIKE(") + plan.count("regexp_extract(") <= 2 * len(parsed)
