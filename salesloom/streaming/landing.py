@@ -3,7 +3,7 @@
 The landing folder receives Parquet files of extract lines in landing order. Every
 stream here reads it with ``readStream`` (a bounded number of files per micro-batch),
 cleans lines with the same column expressions as the batch jobs, and keeps its
-results in a keyed table that each micro-batch upserts through ``foreachBatch``.
+results in a keyed table that each micro-batch updates through ``foreachBatch``.
 Copies of a line carry the same ``landed_at``, so de-duplication keys include it. All
 keys are remembered, so a line that lands very late is neither lost nor doubled.
 """
@@ -27,9 +27,33 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One copy of each landed line, however late it lands: the keys seen are kept for good."""
-    return lines.dropDuplicates(LINE_KEY)
+def each_new_line(spark: SparkSession, landing_dir: str, work: str, sink) -> None:
+    """Run the stream to its end, giving ``sink(lines, batch_id)`` one copy of each line that no earlier
+    micro-batch held, however late it lands.
+
+    The keys of all lines are kept in folders by landing day, and a micro-batch reads only those of
+    its own days. A micro-batch that is repeated gives the same lines again.
+    """
+    from salesloom.sources.warehouse import _fs
+    seen = f"{work}/seen"
+
+    def new_lines(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.dropDuplicates(LINE_KEY).withColumn("landed_on", utc_date("landed_at")).persist()
+        try:
+            fs, path, _ = _fs(spark, seen)
+            new = lines
+            if fs.exists(path):
+                days = [r["landed_on"] for r in lines.select("landed_on").distinct().collect()]
+                keys = spark.read.schema("src_file string, src_line long, landed_at timestamp, batch long, landed_on date")
+                known = keys.parquet(seen).where((F.col("batch") < batch_id) & F.col("landed_on").isin(days))
+                new = lines.join(known.select(*LINE_KEY), LINE_KEY, "left_anti")
+            sink(new.drop("landed_on"), batch_id)
+            (new.select(*LINE_KEY, "landed_on").repartition("landed_on")
+             .write.mode("overwrite").partitionBy("landed_on").parquet(f"{seen}/batch={batch_id}"))
+        finally:
+            lines.unpersist()
+
+    run_to_end(_start(landing_stream(spark, landing_dir), work, new_lines, "append"))
 
 
 class KeyedTable:
@@ -70,6 +94,13 @@ class KeyedTable:
             old.join(batch.select(*self.key), self.key, "left_anti").unionByName(batch))
         merged.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's figures to those of the same key."""
+        old = self.current(before=batch_id)
+        both = batch if old is None else old.unionByName(batch)
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in batch.schema if f.name not in self.key]
+        both.groupBy(*self.key).agg(*sums).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
     def append(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/part/batch={batch_id}")
 
@@ -99,14 +130,14 @@ def stream_dedup_lines(spark: SparkSession, landing_dir: str, work_dir: str | No
     """Exactly one copy of each landed line, from a stream that delivers some lines twice."""
     work = _work(spark, work_dir, "stream-dedup")
     table = KeyedTable(spark, f"{work}/out", ["src_file", "src_line"])
-    q = _start(unique_lines(landing_stream(spark, landing_dir)), work, table.append, "append")
-    run_to_end(q)
+    each_new_line(spark, landing_dir, work, table.append)
     return spark.read.parquet(f"{work}/out/part").select(*EXTRACT_SCHEMA.fieldNames())
 
 
-def _keyed_run(spark: SparkSession, df: DataFrame, work: str, key: list[str]) -> DataFrame:
-    table = KeyedTable(spark, f"{work}/out", key)
-    run_to_end(_start(df, work, table.upsert, "update"))
+def _totals(spark: SparkSession, landing_dir: str, work: str, key: str, figures) -> DataFrame:
+    """``figures(cleaned lines)``, one row per ``key``, added up over all micro-batches."""
+    table = KeyedTable(spark, f"{work}/out", [key])
+    each_new_line(spark, landing_dir, work, lambda lines, batch_id: table.add(figures(clean_extract(lines)), batch_id))
     return table.current()
 
 
@@ -114,14 +145,13 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, work_dir: str |
                          ) -> DataFrame:
     """Per sale date: lines, units and net list revenue, maintained as lines land."""
     work = _work(spark, work_dir, "stream-revenue")
-    lines = clean_extract(unique_lines(landing_stream(spark, landing_dir)))
     net = F.when(F.col("quantity").isNotNull() & F.col("original_price").isNotNull(),
                  F.col("quantity") * F.col("original_price")
                  * (F.lit(1) - F.col("discount_percent")))
-    agg = (lines.where(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
+    out = _totals(spark, landing_dir, work, "sale_date", lambda lines: lines.where(
+        F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum(net).cast("decimal(38,6)").alias("net")))
-    out = _keyed_run(spark, agg, work, ["sale_date"])
     return out.select("sale_date", "lines", F.coalesce("units", F.lit(0)).cast("bigint")
                       .alias("units"), F.coalesce("net", F.lit(0)).cast("decimal(38,6)")
                       .alias("net"))
@@ -132,17 +162,16 @@ def stream_quality_monitor(spark: SparkSession, landing_dir: str, work_dir: str
     """Per UTC landing hour: lines, lines with unreadable values, without sale date, or
     without a key."""
     work = _work(spark, work_dir, "stream-quality")
-    lines = clean_extract(unique_lines(landing_stream(spark, landing_dir)))
     no_key = (F.col("item_id").isNull() | F.col("sale_id").isNull()
               | F.col("customer_id").isNull() | F.col("product_id").isNull())
-    agg = lines.groupBy(utc_hour("landed_at").alias("landed_hour")).agg(
+    return _totals(spark, landing_dir, work, "landed_hour", lambda lines: lines.groupBy(
+        utc_hour("landed_at").alias("landed_hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.size("bad_columns") > 0, 1).otherwise(0)).cast("bigint")
         .alias("invalid_lines"),
         F.sum(F.when(F.col("sale_date").isNull(), 1).otherwise(0)).cast("bigint")
         .alias("no_date_lines"),
-        F.sum(F.when(no_key, 1).otherwise(0)).cast("bigint").alias("missing_key_lines"))
-    return _keyed_run(spark, agg, work, ["landed_hour"])
+        F.sum(F.when(no_key, 1).otherwise(0)).cast("bigint").alias("missing_key_lines")))
 
 
 def stream_customer_upsert(spark: SparkSession, landing_dir: str, work_dir: str | None = None
@@ -157,21 +186,21 @@ def stream_customer_upsert(spark: SparkSession, landing_dir: str, work_dir: str
     cols = CUSTOMER_ATTRS + ["country"]
     latest = lines.groupBy("customer_id").agg(
         F.max_by(F.struct(*cols), F.struct(*FILE_ORDER)).alias("v"))
-    out = _keyed_run(spark, latest, work, ["customer_id"])
-    return out.select("customer_id", "v.*")
+    table = KeyedTable(spark, f"{work}/out", ["customer_id"])
+    run_to_end(_start(latest, work, table.upsert, "update"))
+    return table.current().select("customer_id", "v.*")
 
 
 def stream_late_rows(spark: SparkSession, landing_dir: str, work_dir: str | None = None
                      ) -> DataFrame:
     """Each line landing more than a day after the night following its sale date."""
     work = _work(spark, work_dir, "stream-late")
-    lines = clean_extract(unique_lines(landing_stream(spark, landing_dir)))
     lag = F.datediff(utc_date("landed_at"), F.col("sale_date"))
-    late = lines.where(F.col("sale_date").isNotNull()).select(
-        "src_file", "src_line", "sale_date", "landed_at", lag.cast("int").alias("lag_days"),
-        "sale_id").where(F.col("lag_days") > 1)
     table = KeyedTable(spark, f"{work}/out", ["src_file", "src_line"])
-    run_to_end(_start(late, work, table.append, "append"))
+    each_new_line(spark, landing_dir, work, lambda lines, batch_id: table.append(
+        clean_extract(lines).where(F.col("sale_date").isNotNull()).select(
+            "src_file", "src_line", "sale_date", "landed_at", lag.cast("int").alias("lag_days"),
+            "sale_id").where(F.col("lag_days") > 1), batch_id))
     return spark.read.parquet(f"{work}/out/part").select(
         "src_file", "src_line", "sale_date", "landed_at", "lag_days", "sale_id")
 
