@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Rows worked on at once, and words remembered between them (about 150 bytes each); both only bound memory.
-ROWS, REMEMBERED_WORDS = 512, 500_000
+ROWS, REMEMBERED_WORDS = 512, 100_000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
