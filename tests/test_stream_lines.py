@@ -21,6 +21,8 @@ def test_copies_and_late_lines_over_micro_batches(spark, tmp_path):
     assert sorted(r["src_line"] for r in lines) == [2, 3, 4, 5]
     [day] = landing.stream_daily_revenue(spark, folder, str(tmp_path / "revenue")).collect()
     assert (day["lines"], day["units"], day["net"]) == (4, 8, Decimal(12))
+    late = landing.stream_late_rows(spark, folder, str(tmp_path / "late")).collect()
+    assert [(r["src_line"], r["lag_days"]) for r in late] == [(4, 8)]
     # Remembered lines lie in folders by landing day, of which a micro-batch reads its own, not in state that it loads whole.
     assert not (tmp_path / "lines" / "checkpoint" / "state").exists()
     assert (tmp_path / "lines" / "seen" / "batch=1" / "landed_on=2025-06-09").exists()
