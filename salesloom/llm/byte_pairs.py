@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Rows worked on at once, and words remembered between them (about 150 bytes each); both only bound memory.
-ROWS, REMEMBERED_WORDS = 512, 100_000
+#: Rows worked on at once, and words remembered between them, twice as many at most (about 150 bytes each); both
+#: only bound memory.
+ROWS, REMEMBERED_WORDS = 512, 70_000
+#: From so many bytes on, a word's parts are merged by a heap instead of searching all of them for each merge.
+LONG_WORD = 64
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -33,12 +36,27 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
 
 
 def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word.
-
-    A heap holds the neighbours that have a joint piece, so a word of n bytes takes n log n steps.
-    """
+    """Token ids of one word."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) >= LONG_WORD:
+        return _fold_long_word(word, ranks)
+    none = 1 << 31  # above every rank
+    parts = [word[i:i + 1] for i in range(len(word))]
+    joint = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]  # of each part and the next
+    while joint and (least := min(joint)) < none:
+        i = joint.index(least)
+        parts[i] += parts.pop(i + 1)
+        del joint[i]
+        if i:
+            joint[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+        if i < len(joint):
+            joint[i] = ranks.get(parts[i] + parts[i + 1], none)
+    return [ranks[part] for part in parts]
+
+
+def _fold_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same by a heap of the neighbours that have a joint piece, so n bytes take n log n steps."""
     size = len(word)
     ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # by a part's start; its end is 0 once merged away
     heap = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
@@ -63,19 +81,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, list[int]] = {}
+    recent: dict[str, bytes] = {}  # ids as 32-bit integers
+    older = recent
     for batch in _slices(batches):
         words = batch.column("words")
         places = words.flatten().dictionary_encode()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(recent) > REMEMBERED_WORDS:
+            recent, older = {}, recent  # words that come again are taken over, others forgotten
         found = []
         for word in places.dictionary.to_pylist():
-            if word not in known:
-                known[word] = fold_word(word.encode(), ranks)
-            found.append(known[word])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+            if word not in recent:
+                recent[word] = older.get(word) or array("i", fold_word(word.encode(), ranks)).tobytes()
+            found.append(recent[word])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), np.int32)
         at = places.indices.to_numpy()
         ends = np.cumsum(sizes[at])
         # A word's ids follow each other, from where they stand in `ids` to where the word stands in its text.

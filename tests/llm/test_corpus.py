@@ -190,6 +190,19 @@ def test_byte_pairs_equal_the_library(docs):
     assert sorted((r["doc_id"] or 0, r["ids"]) for r in got) == sorted((r["doc_id"] or 0, library.encode_ordinary(r["text"] or "")) for r in docs.collect())
 
 
+def test_words_that_come_again_are_folded_once(monkeypatch):
+    """However many other words come between. All words are made up for the test."""
+    folded, fold = [], byte_pairs.fold_word
+    monkeypatch.setattr(byte_pairs, "fold_word", lambda word, ranks: folded.append(word) or fold(word, ranks))
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_WORDS", 5)
+    ranks = {bytes([b]): b for b in range(256)} | {b"ag": 256, b"aga": 257}
+    rows = [["again", *(f"word{n}{i}" for i in range(4))] for n in range(9)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([n]), pa.array([words])], ["doc_id", "words"]) for n, words in enumerate(rows)]
+    got = [b.column("ids")[0].as_py() for b in byte_pairs._encode(iter(batches), ranks)]
+    assert all(ids[:3] == [257, ord("i"), ord("n")] for ids in got)
+    assert folded.count(b"again") == 1 and len(folded) == 37
+
+
 def test_byte_pairs_round_trip_and_long_words(spark, no_docs):
     import tiktoken
     ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
