@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+#: Text worked on at once: arrays of eight bytes and more are made for each of its bytes.
+SLICE_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -88,7 +89,7 @@ def split_words(texts: pa.Array, separators: np.ndarray, lower: bool = True) ->
     apart[offsets] = True
     starts = np.flatnonzero(inside & apart[:-1])
     ends = np.flatnonzero(inside & apart[1:]) + 1
-    powers, inverses = _powers(max(22, int(len(data)).bit_length()))
+    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
     return Words(data, starts, ends, np.searchsorted(starts, offsets), mix((sums[ends] - sums[starts]) * inverses[starts]))
