@@ -38,7 +38,8 @@ def each_new_line(spark: SparkSession, landing_dir: str, work: str, sink) -> Non
     seen = f"{work}/seen"
 
     def new_lines(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(LINE_KEY).withColumn("landed_on", utc_date("landed_at")).persist()
+        # Copies are few, so lines are dealt out by key first instead of being sorted once more where they are read.
+        lines = batch.repartition(*LINE_KEY).dropDuplicates(LINE_KEY).withColumn("landed_on", utc_date("landed_at")).persist()
         try:
             fs, path, _ = _fs(spark, seen)
             new = lines
