@@ -154,6 +154,18 @@ def test_replay_equals_sequential(spark):
     assert all(r["changed_rows"] == 0 for r in diff)
 
 
+def test_state_is_built_from_the_rows_that_statuses_were_decided_on(spark):
+    """The extract is not read and reduced to each day's rows a second time."""
+    raw, _ = bind_extract(G.extract(spark))
+    root = new_work_dir(spark, "test-once")
+    _, counts, lines = L.stage_extract(spark, raw, f"{root}/extract")
+    replay = RP.Replay(spark, lines, counts)
+    decisions = replay.decide(empty_state(spark), [RP.Request(0, G.DAY1)])
+    _, batches = replay.final_state(empty_state(spark), decisions)
+    assert batches["fact_sale_item"].count() > 0
+    assert not [f for f in batches["fact_sale_item"].inputFiles() if "/extract/" in f]
+
+
 def test_resume_after_interruption(spark):
     days = [G.DAY1, G.DAY2, G.DAY1, G.DAY2]
     raw, missing = bind_extract(G.extract(spark))
