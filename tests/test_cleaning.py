@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 import datetime as dt
 
@@ -94,3 +95,14 @@ def test_flags_come_from_typed_values(spark, small):
     lines = clean_extract(read_table(spark, small, "extract_lines")).select(*parsed, "bad_columns")
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("RLIKE(") + plan.count("regexp_extract(") <= 2 * len(parsed)
+
+
+def test_cleaning_code_is_small_enough_to_compile(spark, capsys):
+    """The JVM never compiles a method of more than 8000 bytes."""
+    from salesloom.model import EXTRACT_SCHEMA
+    from salesloom.operators.clean import clean_extract
+    raw = spark.range(0, 99, 1, spark.sparkContext.defaultParallelism).select(
+        *[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA])
+    clean_extract(raw).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
