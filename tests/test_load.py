@@ -231,3 +231,10 @@ def test_replay_equals_day_by_day_on_real_requests(spark, small):
     assert any(d.status == "OK" for d in decisions)
     diff = state_difference(run.state(), seq.state()).collect()
     assert all(r["changed_rows"] == 0 for r in diff), diff
+
+
+def test_only_lines_with_unreadable_values_keep_their_text(spark):
+    lines = L.clean_with_raw(bind_extract(G.extract(spark).limit(1))[0])
+    assert [r["raw_quantity"] for r in lines.collect()] == [None]
+    unreadable = G.extract(spark).limit(1).withColumn("quantity", F.lit("two"))  # made up for the test
+    assert [r["raw_quantity"] for r in L.clean_with_raw(bind_extract(unreadable)[0]).collect()] == ["two"]
